@@ -30,6 +30,8 @@ from acctwatch.operators.transactions import (
 )
 from acctwatch.plans import pipeline as P
 from acctwatch.session import work_path
+from acctwatch.streaming import jobs as ST
+from acctwatch.streaming import upsert as UP
 from acctwatch.sources import tables as IO
 
 # Bumped whenever stored results would change, so old runs are not reused.
@@ -334,3 +336,66 @@ def end_to_end_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission of the whole resumable workflow, keyed by req_id."""
     layout = _workflow(spark, data_dir, "prediction")
     return spark.read.parquet(layout.full_predictions).select("req_id", "acct", "label")
+
+
+# Streaming and incremental upkeep -------------------------------------------
+
+def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned table kept by the streaming cleaner (resumes from its checkpoint)."""
+    layout = run_layout(spark, data_dir, "stream-clean")
+    ST.stream_clean_transactions(spark, IO.table_path(data_dir, "acct_transaction"),
+                                 layout.path("clean"), layout.path("checkpoint"))
+    return spark.read.parquet(layout.path("clean"))
+
+
+def stream_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table kept current by the streaming aggregate."""
+    layout = run_layout(spark, data_dir, "stream-features")
+    ST.stream_account_features(spark, IO.table_path(data_dir, "acct_transaction"),
+                               layout.path("features"), layout.path("checkpoint"))
+    return ST.read_latest(spark, layout.path("features")).select(*FE.FEATURE_COLUMNS)
+
+
+def stream_label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert flags kept current as alert rows stream in."""
+    layout = run_layout(spark, data_dir, "stream-labels")
+    feats = _features(spark, data_dir)
+    ST.stream_label_accounts(spark, IO.table_path(data_dir, "acct_alert"), feats,
+                             layout.path("labels"), layout.path("checkpoint"))
+    return ST.read_labels(spark, layout.path("labels"), feats)
+
+
+def stream_predict_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List rows scored as they arrive with the workflow's saved model and threshold."""
+    model_layout = _workflow(spark, data_dir, "training")
+    layout = run_layout(spark, data_dir, "stream-predict")
+    ST.stream_predict_accounts(
+        spark, IO.table_path(data_dir, "acct_predict"), P.read_features(spark, model_layout),
+        model_layout.model, model_layout.threshold, layout.path("scored"),
+        layout.path("checkpoint"))
+    return spark.read.parquet(layout.path("scored")).select("acct", "label", "probability",
+                                                            "req_id")
+
+
+# The log is merged in two batches split at this day: up to it, then after it.
+UPSERT_SPLIT_DAY = 60
+
+
+def upsert_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table built from the first batch of days and merged with the rest.
+
+    A batch already merged (for instance when the job is run again) is
+    skipped, so it is never counted twice.
+    """
+    root = run_layout(spark, data_dir, "upsert").root
+    txns = _txn(spark, data_dir)
+    batches = [
+        (f"txn_date<={UPSERT_SPLIT_DAY}", txns.where(F.col("txn_date") <= UPSERT_SPLIT_DAY)),
+        (f"txn_date>{UPSERT_SPLIT_DAY}", txns.where(F.col("txn_date") > UPSERT_SPLIT_DAY)),
+    ]
+    for batch_id, rows in batches:
+        try:
+            UP.upsert_features(spark, root, rows, batch_id)
+        except UP.BatchAlreadyMerged:
+            continue
+    return UP.read_features(spark, root)
