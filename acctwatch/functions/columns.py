@@ -28,10 +28,11 @@ RATIO_EPSILON = 1e-5
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # A finite number written plainly or in exponent notation: 12, 12.5, .5, 1e3.
-_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Time of day as HH:MM:SS; the hour may run past 23, minutes and seconds may not.
-_TIME_TEXT = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
+# Patterns end in \z, not $, so a trailing line break does not match.
+_TIME_TEXT = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def strip_key(c: Column) -> Column:
