@@ -24,8 +24,14 @@ NIGHT_END_HOUR = 6
 # Added to a mean before dividing by it, so a zero mean does not divide by zero.
 RATIO_EPSILON = 1e-5
 
-# Leading or trailing Unicode white space (tabs, ideographic spaces, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space characters (tab to carriage return, space, next line,
+# no-break space, ogham space, the U+2000 to U+200A spaces, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic spaces).
+UNICODE_SPACES = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A finite number written plainly or in exponent notation: 12, 12.5, .5, 1e3.
 _NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -41,8 +47,7 @@ def strip_key(c: Column) -> Column:
     Case is kept: keys compare case-sensitively. ``trim`` is not enough because
     it leaves tabs and ideographic spaces.
     """
-    s = F.regexp_replace(c.cast("string"), _EDGE_SPACE, "")
-    return F.when(s != "", s)
+    return F.nullif(F.btrim(c.cast("string"), F.lit(UNICODE_SPACES)), F.lit(""))
 
 
 def normalize_unknown(c: Column) -> Column:
@@ -60,8 +65,7 @@ def finite_amount(c: Column) -> Column:
     """Amount text as a finite double, or null when it is not a plain number."""
     s = c.cast("string")
     v = F.when(s.rlike(_NUMBER_TEXT), s.try_cast("double"))
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(finite, v)
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def parse_amount(c: Column) -> Column:
@@ -78,10 +82,11 @@ def time_parts(c: Column) -> tuple[Column, Column, Column, Column]:
     s = c.cast("string")
     valid = F.coalesce(s.rlike(_TIME_TEXT), F.lit(False))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _TIME_TEXT, i).try_cast("int")
+    def part(pos: int) -> Column:
+        # Only read once the pattern has matched, so the slice is two digits.
+        return F.substring(s, pos, 2).try_cast("int")
 
-    return valid, part(1), part(2), part(3)
+    return valid, part(1), part(4), part(7)
 
 
 def base_timestamp() -> Column:

@@ -136,7 +136,9 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[s
         if best + patience <= block or block >= max_rounds:
             rounds_run = min(best + patience, block)
             break
-        block = min(max_rounds, max(2 * block, best + patience))
+        # Grow by half: enough room for the rule to fire if the best round
+        # holds, without refitting far past it.
+        block = min(max_rounds, max(block + block // 2, best + patience))
     train_curve = round_losses(model, train)[:rounds_run]
     kept = model if best == block else fit(train, features, label, best, params)
     train.unpersist()

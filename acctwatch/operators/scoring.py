@@ -29,10 +29,6 @@ def list_rows(listing: DataFrame) -> DataFrame:
     return listing.select(strip_key(F.col(f"`{key}`")).alias("acct"), *others)
 
 
-def feature_ids(features: DataFrame) -> DataFrame:
-    return features.select(F.col("acct_id").alias("_fid")).distinct()
-
-
 def resolve_predict_keys(listing: DataFrame, features: DataFrame) -> DataFrame:
     """Each list row with its cleaned key and whether that key has features."""
     rows = list_rows(listing)

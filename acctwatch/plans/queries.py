@@ -35,7 +35,9 @@ from acctwatch.streaming import upsert as UP
 from acctwatch.sources import tables as IO
 
 # Bumped whenever stored results would change, so old runs are not reused.
-RESULT_VERSION = "1"
+RESULT_VERSION = "2"
+# Optional session setting that separates run folders, e.g. one per benchmark run.
+RUN_TAG_KEY = "acctwatch.runTag"
 
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +66,9 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_layout(spark: SparkSession, data_dir: str, tag: str = "workflow") -> P.Layout:
     """The run folder for a data folder under the shared checkpoint folder."""
+    run_tag = spark.conf.get(RUN_TAG_KEY, "")
     digest = hashlib.sha1(
-        f"{RESULT_VERSION}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
+        f"{RESULT_VERSION}:{run_tag}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
     return P.Layout(work_path(spark, "acctwatch", f"{tag}-{digest}"))
 
 
