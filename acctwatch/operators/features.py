@@ -90,7 +90,7 @@ def night_aggs() -> list[Column]:
 def self_aggs(legacy: bool = False) -> list[Column]:
     """Share of legs that belong to self-transfers.
 
-    ``legacy`` reproduces the published table, whose self-transfer test never
+    ``legacy`` reproduces the legacy table layout, whose self-transfer test never
     held, so the ratio is 0.0 for every account.
     """
     if legacy:

@@ -146,7 +146,7 @@ def build_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_account_features_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published feature table: self-transfer ratio always 0, CSV in key order."""
+    """The legacy feature layout: self-transfer ratio always 0, CSV in key order."""
     out = run_layout(spark, data_dir, "legacy").path("account_features_csv")
     table = FE.build_account_features(_txn(spark, data_dir), legacy=True)
     schema = table.schema

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analyses in ``queries``.
+"""Independent SQL (DuckDB dialect) for the analyses in ``queries``.
 
 Each constant computes one analysis over the raw tables registered as views
 named acct_transaction, acct_alert and acct_predict. They restate the

@@ -41,7 +41,7 @@ def test_metrics_and_matrix_at_best(spark):
     assert cells == {(0, 0): 2, (0, 1): 1, (1, 0): 0, (1, 1): 3}
 
 
-def test_published_matrix_arithmetic(spark):
+def test_metric_arithmetic_on_large_counts(spark):
     counts = spark.createDataFrame([(192, 9, 13, 188)], "tn long, fp long, fn long, tp long")
     m = M.metrics_from_counts(counts).first()
     assert round(m["precision"], 4) == 0.9543 and round(m["recall"], 4) == 0.9353
