@@ -11,6 +11,29 @@ from acctwatch.session import checkpoint_root
 RANK_PARTS = 256
 
 
+class RecentWords(dict):
+    """Answers for recent words: two generations, so a full cache forgets only unused ones."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.limit, self.older = limit, {}
+
+    def recall(self, word: str):
+        """The answer for a word, or None."""
+        found = self.get(word)
+        if found is None:
+            found = self.older.get(word)
+            if found is not None:
+                self.learn(word, found)
+        return found
+
+    def learn(self, word: str, answer) -> None:
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[word] = answer
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back from there."""
     checkpoint_root(df.sparkSession)

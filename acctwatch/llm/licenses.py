@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acctwatch.llm.common import saved
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-# One-row MinHash bands. A window that holds a notice at the lowest accepted
-# containment has a similarity of about 0.45 to it, so all bands miss it with a
-# chance of 0.55**16, less than one in ten thousand.
-BANDS = 16
+# Chance that all one-row MinHash bands miss a window with just enough of a notice.
+MISS_CHANCE = 1e-4
+MAX_BANDS = 24
 
 # Notices as authors put them into their works, per licence.
 NOTICES = [
@@ -45,12 +49,12 @@ def _shingles(words: Column) -> Column:
                        lambda i: F.xxhash64(F.array_join(F.slice(words, i, SHINGLE_WORDS), " ")))
 
 
-def _minima(hashes: Column) -> Column:
+def _minima(hashes: Column, bands: int = MAX_BANDS) -> Column:
     """The smallest value of each band's hash function over a set of shingles."""
     def smallest(band: int) -> Column:
         return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(band))))
 
-    return F.array(*[smallest(band) for band in range(BANDS)])
+    return F.array(*[smallest(band) for band in range(bands)])
 
 
 def _templates(spark: SparkSession, notices: list[tuple[str, str]]) -> list:
@@ -88,10 +92,40 @@ def _size_classes(templates: list) -> list[list]:
     return classes
 
 
+def _windows(members: list) -> tuple[int, int, int]:
+    """Width, stride and number of bands of the windows for templates of similar length.
+
+    Each place that the longest template can take lies within one window. The
+    bands follow from the lowest similarity at which the shortest must be found.
+    """
+    longest, shortest = len(members[-1].shingles), len(members[0].shingles)
+    stride = max(longest // 4, 1)
+    width = longest + stride - 1
+    held = math.ceil(MIN_CONTAINMENT * shortest)
+    similarity = held / (width + shortest - held)
+    bands = 1 if similarity == 1 else math.ceil(math.log(MISS_CHANCE) / math.log(1 - similarity))
+    return width, stride, min(bands, MAX_BANDS)
+
+
 def _longs(values) -> Column:
     return F.array(*[F.lit(v).cast("long") for v in values])
 
 
+def _notices_of_class(hashed: DataFrame, members: list) -> DataFrame:
+    width, stride, bands = _windows(members)
+    starts = F.explode(F.sequence(F.lit(1), F.size("hashes"), F.lit(stride)))
+    windows = (hashed.select("doc_id", "hashes", starts.alias("at"))
+               .select("doc_id", F.slice("hashes", F.col("at"), width).alias("window")))
+    # A hash value tells its band, so one overlap test looks into all of them.
+    banded = sorted({m for t in members for m in t.minima[:bands]})
+    retrieved = windows.where(F.arrays_overlap(_minima(F.col("window"), bands), _longs(banded)))
+    held = F.array(*[
+        F.struct(F.lit(t.license).alias("license"),
+                 (F.size(F.array_intersect("window", _longs(t.shingles))) / len(t.shingles))
+                 .alias("containment")) for t in members])
+    return retrieved.select("doc_id", F.inline(held)).where(F.col("containment") >= MIN_CONTAINMENT)
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """(doc_id, license, containment): the licences that each text of ``docs`` (doc_id, text) names.
 
@@ -106,30 +140,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     cue = F.lit(False)
     for word in _cue_words(templates):
         cue = cue | lowered.contains(word)
-    hashed = (docs.where(cue).select("doc_id", _words(F.col("text")).alias("words"))
-              .select("doc_id", _shingles(F.col("words")).alias("hashes")))
-
-    classes = []
-    for members in _size_classes(templates):
-        longest = max(len(t.shingles) for t in members)
-        stride = max(longest // 4, 1)
-        classes.append((longest + stride - 1, stride, members))
-    starts = F.array(*[F.struct(F.lit(i).alias("size_class"), F.lit(width).alias("width"),
-                                F.lit(stride).alias("stride"))
-                       for i, (width, stride, _) in enumerate(classes)])
-    windows = (hashed.select("doc_id", "hashes", F.inline(starts))
-               .select("doc_id", "hashes", "size_class", "width",
-                       F.explode(F.sequence(F.lit(1), F.size("hashes"), F.col("stride"))).alias("at"))
-               .select("doc_id", "size_class",
-                       F.slice("hashes", F.col("at"), F.col("width")).alias("window"))
-               .withColumn("minima", _minima(F.col("window"))))
-    found = F.array(*[
-        F.struct(F.lit(t.license).alias("license"),
-                 (F.size(F.array_intersect("window", _longs(t.shingles))) / len(t.shingles))
-                 .alias("containment"),
-                 ((F.col("size_class") == i)
-                  & F.arrays_overlap("minima", _longs(t.minima))).alias("retrieved"))
-        for i, (_, _, members) in enumerate(classes) for t in members])
-    return (windows.select("doc_id", F.inline(found))
-            .where(F.col("retrieved") & (F.col("containment") >= MIN_CONTAINMENT))
+    hashed = saved(docs.where(cue).select("doc_id", _words(F.col("text")).alias("words"))
+                   .select("doc_id", _shingles(F.col("words")).alias("hashes")))
+    found = [_notices_of_class(hashed, members) for members in _size_classes(templates)]
+    return (reduce(DataFrame.unionByName, found)
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment")))

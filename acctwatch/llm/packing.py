@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from acctwatch.llm.common import rank_in_groups
+from acctwatch.llm.common import RecentWords, rank_in_groups
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -26,31 +25,23 @@ class WordTokens:
     """Token ids of texts under a tokenizer that drops white space.
 
     No token crosses white space, so a text's ids are those of its words in
-    turn, and common words are looked up instead of tokenised again.
+    turn, and recent words are looked up instead of tokenised again.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.recent = RecentWords(CACHED_WORDS)
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        codes = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(words, codes)}
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = set(words) - self.known.keys()
-            found = self._learn(sorted(new)) if new else {}
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                found |= self._learn(sorted(set(words) - found.keys()))
-            self.known |= {w: c for w, c in found.items() if len(w) <= CACHED_CHARS}
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                yield b"".join(found[w] if w in found else self.known[w] for w in words)
+    def ids(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text."""
+        words = text.replace("\n", " ").split(" ")
+        known = {w: self.recent.recall(w) for w in set(words)}
+        new = [w for w, ids in known.items() if ids is None]
+        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = np.array(code.ids, "<u4").tobytes()
+            if len(word) <= CACHED_CHARS:
+                self.recent.learn(word, known[word])
+        return b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -74,8 +65,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None,
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def cut(texts: pd.Series) -> pd.Series:
         documents = []
-        for ids in _word_tokens(path).ids([t or "" for t in texts]):
-            ids += end
+        for text in texts:
+            ids = _word_tokens(path).ids(text or "") + end
             parts = [ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)]
             documents.append([{"piece": i, "start": i * capacity, "length": len(part) // 4, "ids": part}
                               for i, part in enumerate(parts)])

@@ -59,10 +59,16 @@ def _context_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text in batch.text:
             for words in _words(text or ""):
+                if not words:
+                    continue
                 slots = np.fromiter(map(_slot, words), np.int64, len(words))
+                own, around = index[slots], np.zeros((len(slots), DIMENSIONS))
                 for gap in range(1, WINDOW + 1):
-                    np.add.at(sums, slots[gap:], index[slots[:-gap]])
-                    np.add.at(sums, slots[:-gap], index[slots[gap:]])
+                    around[gap:] += own[:-gap]
+                    around[:-gap] += own[gap:]
+                order = np.argsort(slots, kind="stable")
+                used, starts = np.unique(slots[order], return_index=True)
+                sums[used] += np.add.reduceat(around[order], starts)
     used = np.flatnonzero(sums.any(axis=1))
     yield pd.DataFrame(sums[used], columns=_INDEX_COLUMNS).assign(slot=used)
 

@@ -13,6 +13,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctwatch.llm.common import RecentWords
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # A character that no piece covers costs this much more than the worst piece.
@@ -48,7 +50,9 @@ class PieceCodec:
         self.unknown_score = worst - UNKNOWN_COST
         # If no piece goes on past a space, each word is segmented on its own.
         self.by_word = not crossing
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.recent = RecentWords(CACHED_RUNS)
+        self.texts = [bytes((self.byte_of[i],)) if i in self.byte_of else b"" if i in self.special
+                      else piece.replace(SPACE, " ").encode() for i, piece in enumerate(self.pieces)]
 
     def _segment(self, run: str) -> tuple[int, ...]:
         """One Viterbi pass: each match relaxes the best score at its end, longest match first."""
@@ -85,25 +89,17 @@ class PieceCodec:
             return list(self._segment(marked))
         ids: list[int] = []
         for run in _RUNS.findall(marked):
-            found = self.known.get(run)
+            found = self.recent.recall(run)
             if found is None:
                 found = self._segment(run)
                 if len(run) <= CACHED_CHARS:
-                    if len(self.known) >= CACHED_RUNS:
-                        self.known.clear()
-                    self.known[run] = found
+                    self.recent.learn(run, found)
             ids.extend(found)
         return ids
 
     def decode(self, ids) -> str:
         """The text of ids; bytes that form no character become replacement characters."""
-        parts = []
-        for i in ids:
-            if i in self.byte_of:
-                parts.append(bytes((self.byte_of[i],)))
-            elif i not in self.special:
-                parts.append(self.pieces[i].replace(SPACE, " ").encode())
-        return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
