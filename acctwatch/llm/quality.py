@@ -22,6 +22,7 @@ WORD_SLOTS = 1 << 14
 NONZERO = 6
 WINDOW = 2
 HIDDEN = 32
+WEIGHT_DECAY = 3e-3
 KEEP_SCORE = 0.3
 TEXT_BLOCK = 1 << 20
 
@@ -91,7 +92,7 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
 
 def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
-    """Mean word vector of a text, its length and the log of the word count; zeros if empty."""
+    """Mean word vector of a text, log repeats of a word, log word count; zeros if empty."""
     counts: Counter[str] = Counter()
     for words in _words(text or ""):
         counts.update(words)
@@ -100,8 +101,8 @@ def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
         slots = np.fromiter(map(_slot, counts), np.int64, len(counts))
         uses = np.fromiter(counts.values(), float, len(counts))
         out[:DIMENSIONS] = uses @ vectors[slots] / uses.sum()
-        # One word repeated keeps a long mean vector; varied prose averages out.
-        out[DIMENSIONS] = np.linalg.norm(out[:DIMENSIONS])
+        # A mean hides how often words come back, which tells lists of repeats from prose.
+        out[DIMENSIONS] = np.log(uses @ uses / uses.sum())
         out[DIMENSIONS + 1] = np.log1p(uses.sum())
     return out
 
@@ -116,9 +117,13 @@ class QualityModel:
     layers: list[np.ndarray]
     temperature: float = 1.0
 
+    def scaled(self, inputs: np.ndarray) -> np.ndarray:
+        """Inputs in spreads from the mean, cut at three so that odd texts cannot run away."""
+        return np.clip((inputs - self.mean) / self.spread, -3, 3)
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
-        return np.tanh((inputs - self.mean) / self.spread @ w1 + b1) @ w2 + b2
+        return np.tanh(self.scaled(inputs) @ w1 + b1) @ w2 + b2
 
     def scores(self, texts) -> np.ndarray:
         inputs = np.array([pooled(t, self.vectors) for t in texts]).reshape(-1, DIMENSIONS + 2)
@@ -146,7 +151,7 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
     if not len(x):
         return QualityModel(vectors, np.zeros(width), np.ones(width), [0 * w for w in layers])
     model = QualityModel(vectors, x.mean(axis=0), x.std(axis=0) + 1e-3, layers)
-    x = (x - model.mean) / model.spread
+    x = model.scaled(x)
     first, second = [0 * w for w in layers], [0 * w for w in layers]
     for step in range(1, steps + 1):
         rows = draw.integers(0, len(x), 256)
@@ -154,7 +159,7 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
         hidden = np.tanh(x[rows] @ w1 + b1)
         error = (_sigmoid(hidden @ w2 + b2) - y[rows]) / len(rows)
         back = np.outer(error, w2) * (1 - hidden ** 2)
-        slopes = [x[rows].T @ back + 1e-4 * w1, back.sum(0), hidden.T @ error + 1e-4 * w2,
+        slopes = [x[rows].T @ back + WEIGHT_DECAY * w1, back.sum(0), hidden.T @ error + WEIGHT_DECAY * w2,
                   np.array([error.sum()])]
         for i, slope in enumerate(slopes):
             first[i] = 0.9 * first[i] + 0.1 * slope
