@@ -22,7 +22,7 @@ WORD_SLOTS = 1 << 14
 NONZERO = 6
 WINDOW = 2
 HIDDEN = 32
-WEIGHT_DECAY = 3e-3
+WEIGHT_DECAY = 1e-4
 KEEP_SCORE = 0.3
 TEXT_BLOCK = 1 << 20
 
