@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from acctwatch.llm.common import RecentWords, rank_in_groups
 
@@ -19,6 +22,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words kept per Python worker, and the longest one worth keeping.
 CACHED_WORDS = 300_000
 CACHED_CHARS = 64
+_LAST_MARK = re.compile(r"(?<=[^\W_İ])([.,])(?=[ \n]|\Z)")
+_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 class WordTokens:
@@ -31,14 +36,31 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.recent = RecentWords(CACHED_WORDS)
+        self.model = self.tokenizer.model
+        self.letters: dict[str, str] = {}
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not (word.isalpha() and word.islower() and is_normalized("NFC", word)):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        # Normalising and splitting would leave such a word as it is.
+        if not word.isascii():
+            for letter in word:
+                if letter not in self.letters:
+                    self.letters[letter] = _BYTES.pre_tokenize_str(letter)[0][0]
+            word = "".join(map(self.letters.__getitem__, word))
+        return [token.id for token in self.model.tokenize(word)]
 
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a text."""
-        words = text.replace("\n", " ").split(" ")
+        if "<|" not in text:
+            # The tokenizer lowers all letters anyway; only the names of its
+            # special tokens, which start like this, mind their case.
+            text = text.encode("utf-8", "replace").lower().decode()
+        # A lone mark after a word is a token of its own with or without a space.
+        words = _LAST_MARK.sub(r" \1", text).replace("\n", " ").split(" ")
         known = {w: self.recent.recall(w) for w in set(words)}
-        new = [w for w, ids in known.items() if ids is None]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
+        for word in [w for w, ids in known.items() if ids is None]:
+            known[word] = np.array(self._word_ids(word), "<u4").tobytes()
             if len(word) <= CACHED_CHARS:
                 self.recent.learn(word, known[word])
         return b"".join(map(known.__getitem__, words))
