@@ -164,16 +164,17 @@ def counterparty_diversity(legs: DataFrame) -> DataFrame:
     return pairs.groupBy("acct_id").agg(F.count("cp").alias("counterparty_count"))
 
 
-def approx_counterparty_diversity(legs: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_counterparty_diversity(legs: DataFrame, log_buckets: int = 12) -> DataFrame:
     """HyperLogLog estimate of counterparty_diversity in one aggregate.
 
     Skips the (account, counterparty) shuffle of the exact count: each map
-    task ships one fixed-size sketch per account. ``rsd`` 0.02 keeps the
-    relative error near 2%; small counts are close to exact.
+    task ships one fixed-size sketch per account. 2**12 buckets keep
+    the relative error near 2%; small counts are close to exact.
     """
     other = F.when(F.col("counterparty") != F.col("acct_id"), F.col("counterparty"))
     return legs.groupBy("acct_id").agg(
-        F.approx_count_distinct(other, rsd).cast("long").alias("counterparty_count_approx")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(other, log_buckets)), F.lit(0))
+        .cast("long").alias("counterparty_count_approx")
     )
 
 

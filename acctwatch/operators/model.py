@@ -107,12 +107,17 @@ def round_losses(model: PipelineModel, df: DataFrame) -> list[float]:
     return [v / 2.0 for v in tree_model(model).evaluateEachIteration(assembled)]
 
 
-def best_round(losses: list[float]) -> int:
-    """1-based round of the lowest loss, the earliest on a tie."""
+def best_round(losses: list[float], patience: int | None = None) -> int:
+    """1-based round of the lowest loss, the earliest on a tie.
+
+    With ``patience``, rounds after that many without a lower loss are not seen.
+    """
     best, best_i = math.inf, 0
     for i, v in enumerate(losses):
         if v < best:
             best, best_i = v, i
+        elif patience is not None and i - best_i >= patience:
+            break
     return best_i + 1
 
 
@@ -132,13 +137,12 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[s
     while True:
         model = fit(train, features, label, block, params)
         valid_curve = round_losses(model, valid) if valid.count() else [0.0] * block
-        best = best_round(valid_curve)
+        best = best_round(valid_curve, patience)
         if best + patience <= block or block >= max_rounds:
             rounds_run = min(best + patience, block)
             break
-        # Grow by half: enough room for the rule to fire if the best round
-        # holds, without refitting far past it.
-        block = min(max_rounds, max(block + block // 2, best + patience))
+        # Each larger block starts anew, so grow fast to keep refits few.
+        block = min(max_rounds, 4 * block)
     train_curve = round_losses(model, train)[:rounds_run]
     kept = model if best == block else fit(train, features, label, best, params)
     train.unpersist()

@@ -10,7 +10,6 @@ from there.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from acctwatch.operators import features as FE
 from acctwatch.operators import model as ML
 from acctwatch.operators import sampling as S
 from acctwatch.operators import scoring as SC
+from acctwatch.operators import alerts as AL
 from acctwatch.operators.transactions import (
     account_legs as _account_legs,
 )
@@ -64,11 +64,23 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.build_account_features(_txn(spark, data_dir))
 
 
+def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes with any file of the three input tables; only file listings are read."""
+    paths = [IO.table_path(data_dir, t) for t in ("acct_transaction", "acct_alert", "acct_predict")]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    return str(files.agg(F.count("h"), F.sum("h")).first())
+
+
 def run_layout(spark: SparkSession, data_dir: str, tag: str = "workflow") -> P.Layout:
-    """The run folder for a data folder under the shared checkpoint folder."""
+    """The run folder for the present inputs under the shared checkpoint folder.
+
+    New or changed input files lead to a new folder, so a finished run is only
+    reused for the inputs it read.
+    """
     run_tag = spark.conf.get(RUN_TAG_KEY, "")
     digest = hashlib.sha1(
-        f"{RESULT_VERSION}:{run_tag}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
+        f"{RESULT_VERSION}:{run_tag}:{data_dir}:{_inputs_fingerprint(spark, data_dir)}".encode()).hexdigest()[:16]
     return P.Layout(work_path(spark, "acctwatch", f"{tag}-{digest}"))
 
 
@@ -204,6 +216,25 @@ def unmatched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                               _features(spark, data_dir))
 
 
+def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between an alert and the account's last transfer before it."""
+    return AL.alert_lead_time(_txn(spark, data_dir), _alerts(spark, data_dir))
+
+
+def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that dealt directly with alerted accounts, with the money moved each way."""
+    return AL.alert_exposure(_account_legs(_clean(spark, data_dir)),
+                             S.resolve_alert_keys(_alerts(spark, data_dir)))
+
+
+def activity_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's first and last transfer time as Unix seconds, free of the session's time zone."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = [F.timestamp_diff("SECOND", start, F.col(c).cast("timestamp_ntz")).alias(c)
+               for c in ("first_txn", "last_txn")]
+    return _features(spark, data_dir).select("acct_id", *seconds)
+
+
 def undersample_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.undersample(label_accounts(spark, data_dir))
 
@@ -363,7 +394,7 @@ def stream_label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert flags kept current as alert rows stream in."""
     layout = run_layout(spark, data_dir, "stream-labels")
     feats = _features(spark, data_dir)
-    ST.stream_label_accounts(spark, IO.table_path(data_dir, "acct_alert"), feats,
+    ST.stream_label_accounts(spark, IO.table_path(data_dir, "acct_alert"),
                              layout.path("labels"), layout.path("checkpoint"))
     return ST.read_labels(spark, layout.path("labels"), feats)
 

@@ -249,3 +249,27 @@ WHERE NOT EXISTS (SELECT 1 FROM features f WHERE f.acct_id = k.acct)"""
 ALIGN_MODEL_FEATURES_SQL = "WITH " + FEATURES_CTE + " SELECT acct_id, " + \
     ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _MODEL_FEATURES) + \
     ", 0.0 AS counterparty_count FROM features"
+
+ALERT_LEAD_TIME_SQL = f"""WITH days AS (
+  SELECT {_strip('from_acct')} AS acct, txn_date FROM acct_transaction
+  UNION SELECT {_strip('to_acct')}, txn_date FROM acct_transaction),
+raised AS (SELECT DISTINCT {_strip('acct')} AS acct, event_date FROM acct_alert),
+last_days AS (
+  SELECT acct, event_date, (SELECT max(txn_date) FROM days d
+    WHERE d.acct = r.acct AND d.txn_date < r.event_date) AS last_txn_date
+  FROM raised r WHERE acct IS NOT NULL)
+SELECT acct, event_date, last_txn_date, event_date - last_txn_date AS lead_days FROM last_days"""
+
+ALERT_EXPOSURE_SQL = "WITH " + LEGS_CTE + "," + ALERT_KEYS_CTE + """
+SELECT acct_id, CAST(acct_id IN (SELECT acct FROM alert_keys) AS INTEGER) AS alert_flag,
+       count(DISTINCT counterparty) AS alerted_counterparties,
+       count(*) FILTER (WHERE role = 'from') AS sent_count,
+       coalesce(sum(amount) FILTER (WHERE role = 'from'), 0) AS sent_amt,
+       count(*) FILTER (WHERE role = 'to') AS received_count,
+       coalesce(sum(amount) FILTER (WHERE role = 'to'), 0) AS received_amt
+FROM legs WHERE counterparty <> acct_id AND counterparty IN (SELECT acct FROM alert_keys)
+GROUP BY acct_id"""
+
+ACTIVITY_EPOCH_SECONDS_SQL = "WITH " + FEATURES_CTE + """
+SELECT acct_id, CAST(floor(epoch(first_txn)) AS BIGINT) AS first_txn,
+       CAST(floor(epoch(last_txn)) AS BIGINT) AS last_txn FROM features"""

@@ -34,6 +34,11 @@ ALERT_KEY_COLUMNS = ["acct", "alert_key"]
 PREDICT_KEY_COLUMNS = ["acct", "acct_id"]
 
 
+# Words that stand for a missing value in delivered CSV files.
+MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                 "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
 def _format_of(path: str, fmt: str | None) -> str:
     if fmt:
         return fmt
@@ -41,10 +46,15 @@ def _format_of(path: str, fmt: str | None) -> str:
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Scan one table as delivered: CSV columns all text, Parquet as typed."""
+    """Scan one table as delivered: CSV columns all text, Parquet as typed.
+
+    Words for a missing value in CSV text become null.
+    """
     fmt = _format_of(path, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return raw.select(*[F.when(~F.col(f"`{c}`").isin(MISSING_WORDS), F.col(f"`{c}`")).alias(c)
+                            for c in raw.columns])
     return spark.read.format(fmt).load(path)
 
 
@@ -144,9 +154,13 @@ def save_threshold(spark: SparkSession, threshold: float, path: str) -> None:
 
 
 def load_threshold(spark: SparkSession, path: str, default: float = DEFAULT_THRESHOLD) -> float:
-    """Read a stored threshold; a missing file or key gives ``default``."""
+    """Read a stored threshold; a missing file or key gives ``default``.
+
+    The document may span several lines; one that cannot be parsed is an error.
+    """
     try:
-        rows = spark.read.schema(THRESHOLD_SCHEMA).json(path).limit(1).collect()
+        rows = spark.read.schema(THRESHOLD_SCHEMA).json(
+            path, multiLine=True, mode="FAILFAST").limit(1).collect()
     except Exception as exc:  # missing path
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return default

@@ -123,8 +123,9 @@ def upsert_features(spark: SparkSession, root: str, txns: DataFrame, batch_id: s
     if batch_id in merged:
         raise BatchAlreadyMerged(f"batch {batch_id!r} is already in the table")
     state_root = os.path.join(root, "state")
-    old = read_latest(spark, state_root)
     version = len(merged) + 1
+    # A merge that stopped half-way may have left this version's state behind.
+    old = read_latest(spark, state_root, before=version)
     new = batch_state(txns)
     state = new if old is None else combine_states(old, new)
     _write_version(state, state_root, version)
