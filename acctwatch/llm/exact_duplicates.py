@@ -19,6 +19,11 @@ def normalized(text: Column) -> Column:
                             r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the normalised text, in hex."""
+    return F.sha2(normalized(text).cast("binary"), 256)
+
+
 def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs`` (doc_id, text).
 

@@ -151,7 +151,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
-                          max_bits: int = MAX_BITS) -> DataFrame:
+                          max_bits: int = MAX_BITS, carry: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
     Documents link when their fingerprints differ in at most ``max_bits`` bits;
@@ -159,18 +159,19 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     null, empty or white space have the fingerprint 0 and link like any other.
     Copies share a fingerprint and are compared once. Rows without a doc_id join
     the group of their fingerprint, or have a null component if they are alone.
-    Repeated rows come back repeated; other columns are ignored.
+    Repeated rows come back repeated. Columns named in ``carry`` follow the
+    three; others are ignored.
     """
     @F.pandas_udf("long")
     def code_of(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, words_per_shingle) for t in texts], dtype="int64")
 
     coded = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                              code_of(F.col("text").cast("binary")).alias("code")))
+                              code_of(F.col("text").cast("binary")).alias("code"), *carry))
     prints = saved(coded.groupBy("code").agg(F.min("doc_id").alias("id")))
     roots = connected_components(fingerprint_links(prints, max_bits))
     groups = (prints.join(roots, F.col("id") == F.col("node"), "left")
               .select("code", F.coalesce("root", "id").alias("component_id")))
     return (coded.join(groups, "code")
             .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+                    "component_id", *carry))

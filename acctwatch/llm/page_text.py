@@ -125,20 +125,25 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     both = {line for _, line in left} & set(right)
     left = [(i, line) for i, line in left if line in both]
     right = [line for line in right if line in both]
-    longest = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left) - 1, -1, -1):
-        for j in range(len(right) - 1, -1, -1):
-            longest[i][j] = (longest[i + 1][j + 1] + 1 if left[i][1] == right[j]
-                             else max(longest[i + 1][j], longest[i][j + 1]))
-    i = j = 0
-    while i < len(left) and j < len(right):
-        if left[i][1] == right[j]:
+    places: dict[str, int] = {}
+    for j, line in enumerate(right):
+        places[line] = places.get(line, 0) | 1 << j
+    # One number per line of ``left``: bit j is clear where right[j] makes the
+    # longest subsequence up to that line grow. Long pages so need bits, not cells.
+    every = (1 << len(right)) - 1
+    rows = [every]
+    for _, line in left:
+        met = rows[-1] & places[line]
+        rows.append((rows[-1] + met | rows[-1] - met) & every)
+    i, j = len(left), len(right)
+    while i and j:
+        if rows[i] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if rows[i] >> (j - 1) & 1:
             common.add(left[i][0])
-            i, j = i + 1, j + 1
-        elif longest[i + 1][j] >= longest[i][j + 1]:
-            i += 1
-        else:
-            j += 1
+            j -= 1
     return common
 
 

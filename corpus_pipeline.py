@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctwatch.llm.common import saved, table
-from acctwatch.llm.exact_duplicates import exact_duplicates
+from acctwatch.llm.exact_duplicates import exact_duplicates, text_digest
 from acctwatch.llm.near_duplicates import near_duplicate_groups
 from acctwatch.llm.packing import best_two_fit, token_pieces
 from acctwatch.llm.personal_data import mask_personal_data
@@ -27,16 +27,28 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.where(quality_score(spark, model) >= KEEP_SCORE)
 
 
+def _matching(docs: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
+    """Semi or anti join on doc_id and ``key``, as different texts may share a doc_id."""
+    return docs.alias("d").join(rows.alias("r"), F.expr(f"d.doc_id <=> r.doc_id and d.{key} <=> r.{key}"), how)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = saved(exact_duplicates(docs).where("not kept").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of equal texts; a row that is there twice stays once."""
+    copies = saved(exact_duplicates(docs).where("group_size > 1")
+                   .groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("n")))
+    keyed = docs.withColumn("text_sha256", text_digest(F.col("text")))
+    single = _matching(keyed, copies.where("not kept or n > 1"), "text_sha256", "left_anti")
+    repeated = _matching(keyed, copies.where("kept and n > 1"), "text_sha256", "left_semi")
+    return (single.unionByName(repeated.dropDuplicates(["doc_id", "text_sha256"]))
+            .select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    dropped = saved(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    groups = near_duplicate_groups(keyed, carry=("text_hash",))
+    dropped = saved(groups.where("not doc_id <=> component_id").select("doc_id", "text_hash"))
+    return _matching(keyed, dropped, "text_hash", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

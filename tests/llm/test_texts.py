@@ -172,6 +172,25 @@ def test_longest_common_subsequence():
     assert shared_lines([], ["a"]) == set()
 
 
+def test_common_subsequence_is_longest_on_random_lines():
+    def length(a, b):
+        best = [0] * (len(b) + 1)
+        for x in a:
+            row = [0]
+            for j, y in enumerate(b):
+                row.append(best[j] + 1 if x == y else max(best[j + 1], row[j]))
+            best = row
+        return best[-1]
+
+    draw = random.Random(5)
+    for _ in range(300):
+        a, b = (draw.choices("abcd", k=draw.randint(0, 12)) for _ in range(2))
+        found = shared_lines(a, b)
+        assert len(found) == length(a, b)
+        rest = iter(b)
+        assert all(a[i] in rest for i in sorted(found))
+
+
 def test_pages_lose_lines_shared_with_the_nearest_url(spark):
     def page(body):
         return f"<body><p>Frame top</p><p>{body}</p><p>Frame end</p>"
