@@ -2,10 +2,10 @@
 
 Each feature block is a list of aggregate expressions plus the projections
 that finish it. ``build_account_features`` runs every block in a single
-``groupBy(acct_id).agg``: one scan, one generator, a map-side partial
-aggregate and one shuffle on the account key, with no joins between blocks.
-Partial aggregation also absorbs hub accounts that appear in a large share of
-all transfers, since each map task sends one small buffer per account.
+``groupBy(acct_id).agg``: one scan, one generator and map-side partial
+aggregates, with no joins between blocks. Partial aggregation also absorbs hub
+accounts that appear in a large share of all transfers: each map task sends one
+small buffer per account and channel, and these meet by that pair first.
 """
 
 from __future__ import annotations
@@ -99,9 +99,8 @@ def self_aggs(legacy: bool = False) -> list[Column]:
 
 
 def channel_aggs() -> list[Column]:
-    # Channels per account are few, so a set keeps the aggregate in one
-    # shuffle (a distinct count would plan an extra one).
-    return [F.size(F.collect_set("channel")).cast("long").alias("channel_nunique")]
+    # Channel texts of a hub may be very many, so they are never gathered in one row.
+    return [F.count_distinct("channel").alias("channel_nunique")]
 
 
 def unknown_aggs() -> list[Column]:

@@ -53,6 +53,12 @@ def clean_transactions(txns: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS)
 
 
+def account_ids(txns: DataFrame) -> DataFrame:
+    """(acct_id) of every account with a transfer, once each. Reads the two key columns alone."""
+    keys = F.array(C.strip_key(F.col("from_acct")), C.strip_key(F.col("to_acct")))
+    return txns.select(F.explode(keys).alias("acct_id")).where(F.col("acct_id").isNotNull()).distinct()
+
+
 LEG_COLUMNS = [
     "acct_id",
     "counterparty",

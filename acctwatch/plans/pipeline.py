@@ -27,6 +27,7 @@ from acctwatch.operators import model as ML
 from acctwatch.operators import sampling as S
 from acctwatch.operators import scoring as SC
 from acctwatch.operators.features import FEATURE_COLUMNS, MODEL_FEATURES, build_account_features
+from acctwatch.operators.transactions import transaction_quality_report
 from acctwatch.sources import tables as IO
 
 STAGES = ["features", "training_set", "training", "prediction"]
@@ -45,6 +46,10 @@ class Layout:
     def features(self) -> str:
         return self.path("account_features")
 
+    @property
+    def quality_report(self) -> str:
+        return self.path("transaction_quality")
+
     @property
     def training_set(self) -> str:
         return self.path("training_set")
@@ -249,6 +254,8 @@ def run_workflow(spark: SparkSession, txn_path: str, alert_path: str, list_path:
         if stage_done(spark, layout, stage):
             continue
         if stage == "features":
+            IO.write_table(transaction_quality_report(IO.read_transactions(spark, txn_path)),
+                           layout.quality_report)
             run_features(spark, txn_path, layout)
         elif stage == "training_set":
             run_training_set(spark, alert_path, layout)

@@ -19,6 +19,7 @@ from acctwatch.operators import model as ML
 from acctwatch.operators import sampling as S
 from acctwatch.operators import scoring as SC
 from acctwatch.operators import alerts as AL
+from acctwatch.operators.transactions import account_ids
 from acctwatch.operators.transactions import (
     account_legs as _account_legs,
 )
@@ -29,7 +30,7 @@ from acctwatch.operators.transactions import (
     transaction_quality_report as _quality_report,
 )
 from acctwatch.plans import pipeline as P
-from acctwatch.session import work_path
+from acctwatch.session import checkpoint_root, work_path
 from acctwatch.streaming import jobs as ST
 from acctwatch.streaming import upsert as UP
 from acctwatch.sources import tables as IO
@@ -64,6 +65,16 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.build_account_features(_txn(spark, data_dir))
 
 
+def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return account_ids(_txn(spark, data_dir))
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for steps that read it more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Changes with any file of the three input tables; only file listings are read."""
     paths = [IO.table_path(data_dir, t) for t in ("acct_transaction", "acct_alert", "acct_predict")]
@@ -172,7 +183,7 @@ def busiest_accounts(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
     A bounded top-k: each task keeps its ``top`` best rows, so no task sees
     more than ``top`` rows per partition.
     """
-    stats = FE.amount_stats(_legs(spark, data_dir))
+    stats = _saved(FE.amount_stats(_legs(spark, data_dir)))
     total = stats.agg(F.sum("txn_count").alias("t")).first()["t"] or 0
     best = stats.orderBy(F.desc("txn_count"), F.asc("acct_id")).limit(top)
     w = Window.orderBy(F.desc("txn_count"), F.asc("acct_id"))
@@ -204,16 +215,16 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _labeled(spark, data_dir).select("acct_id", "alert_flag")
+    return S.label_accounts(_accounts(spark, data_dir), S.resolve_alert_keys(_alerts(spark, data_dir)))
 
 
 def alert_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.class_counts(_labeled(spark, data_dir))
+    return S.class_counts(label_accounts(spark, data_dir))
 
 
 def unmatched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.unmatched_alerts(S.resolve_alert_keys(_alerts(spark, data_dir)),
-                              _features(spark, data_dir))
+                              _accounts(spark, data_dir))
 
 
 def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +247,7 @@ def activity_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undersample_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.undersample(label_accounts(spark, data_dir))
+    return S.undersample(_saved(label_accounts(spark, data_dir)))
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +268,7 @@ def training_set_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stratified_split(label_accounts(spark, data_dir)).select(
+    return S.stratified_split(_saved(label_accounts(spark, data_dir))).select(
         "acct_id", "alert_flag", "is_validation")
 
 
@@ -328,7 +339,7 @@ def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scoring ---------------------------------------------------------------------
 
 def resolve_predict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SC.resolve_predict_keys(_listing(spark, data_dir), _features(spark, data_dir))
+    return SC.resolve_predict_keys(_listing(spark, data_dir), _accounts(spark, data_dir))
 
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,15 +347,15 @@ def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SC.cold_start_accounts(_listing(spark, data_dir), _features(spark, data_dir))
+    return SC.cold_start_accounts(_listing(spark, data_dir), _accounts(spark, data_dir))
 
 
 def scoring_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SC.scoring_feature_rows(_listing(spark, data_dir), _features(spark, data_dir))
+    return SC.scoring_feature_rows(_listing(spark, data_dir), _saved(_features(spark, data_dir)))
 
 
 def list_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SC.coverage_report(_listing(spark, data_dir), _features(spark, data_dir))
+    return SC.coverage_report(_listing(spark, data_dir), _accounts(spark, data_dir))
 
 
 def unmatched_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,10 +404,18 @@ def stream_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert flags kept current as alert rows stream in."""
     layout = run_layout(spark, data_dir, "stream-labels")
-    feats = _features(spark, data_dir)
     ST.stream_label_accounts(spark, IO.table_path(data_dir, "acct_alert"),
                              layout.path("labels"), layout.path("checkpoint"))
-    return ST.read_labels(spark, layout.path("labels"), feats)
+    return ST.read_labels(spark, layout.path("labels"), _accounts(spark, data_dir))
+
+
+def stream_post_alert_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that still touch an account after the day of its first alert."""
+    layout = run_layout(spark, data_dir, "stream-post-alert")
+    ST.stream_post_alert_transfers(spark, IO.table_path(data_dir, "acct_transaction"),
+                                   _alerts(spark, data_dir), layout.path("found"),
+                                   layout.path("checkpoint"))
+    return spark.read.parquet(layout.path("found"))
 
 
 def stream_predict_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -273,3 +273,12 @@ GROUP BY acct_id"""
 ACTIVITY_EPOCH_SECONDS_SQL = "WITH " + FEATURES_CTE + """
 SELECT acct_id, CAST(floor(epoch(first_txn)) AS BIGINT) AS first_txn,
        CAST(floor(epoch(last_txn)) AS BIGINT) AS last_txn FROM features"""
+
+POST_ALERT_TRANSFERS_SQL = "WITH " + CLEAN_CTE + f""",
+days AS (SELECT {_strip('acct')} AS acct, min(event_date) AS alert_day FROM acct_alert GROUP BY 1),
+ends AS (
+  SELECT from_acct AS acct_id, to_acct AS counterparty, 'from' AS role, txn_amt, txn_date FROM clean
+  UNION ALL SELECT to_acct, from_acct, 'to', txn_amt, txn_date FROM clean)
+SELECT acct_id, counterparty, role, txn_amt AS amount, txn_date, alert_day,
+       txn_date - alert_day AS days_after
+FROM ends JOIN days ON acct_id = acct WHERE txn_date > alert_day"""

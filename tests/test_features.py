@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from acctwatch.operators import features as FE
 from acctwatch.operators.transactions import account_legs, clean_transactions
 from acctwatch.operators.transactions import transaction_quality_report
+from acctwatch.plans import queries as Q
 from acctwatch.sources.tables import select_transactions
 from tests.fixtures import golden_transactions
 
@@ -99,15 +100,21 @@ def test_quality_report(spark):
     assert report["channel_unknown"] == 3 and report["to_type_unknown"] == 2
 
 
-def test_feature_plan_has_one_shuffle_no_join(spark, data_root):
+def test_feature_plan_has_two_shuffles_no_join(spark, data_root):
     from acctwatch.sources.tables import read_transactions
 
     txns = read_transactions(spark, f"{data_root}/sf0.001/acct_transaction.parquet")
     plan = FE.build_account_features(txns)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == 2
+    assert "collect_set" not in plan
     assert "Join" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_labels_read_two_transfer_columns(spark, data_root):
+    plan = Q.label_accounts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<from_acct:string,to_acct:string>" in plan and "txn_amt" not in plan
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     txns = golden_transactions(spark)
     one = sorted(map(tuple, FE.build_account_features(txns.coalesce(1)).collect()))

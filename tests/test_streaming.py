@@ -3,6 +3,7 @@ import os
 
 
 from acctwatch.operators import features as FE
+from acctwatch.operators.transactions import account_legs, clean_transactions
 from acctwatch.streaming import jobs as ST
 from acctwatch.streaming import upsert as UP
 from tests.fixtures import golden_transactions
@@ -60,3 +61,16 @@ def test_upsert_matches_full_rebuild_and_refuses_repeats(spark, scratch):
             else:
                 assert got[k][c] == v, (k, c)
 
+
+def test_transfers_after_an_alert_are_reported_once_also_when_late(spark, scratch):
+    txns = golden_transactions(spark)
+    alerts = spark.createDataFrame([(" A ", 2), ("A", 1), ("B", None), (None, 0)], "acct string, event_date int")
+    source, sink, ckpt = (os.path.join(scratch, name) for name in ("in", "found", "ckpt"))
+    for part, rows in (("late", "txn_date >= 3"), ("early", "txn_date < 3")):
+        txns.where(rows).write.parquet(os.path.join(source, part))
+        for _ in range(2):
+            ST.stream_post_alert_transfers(spark, os.path.join(source, "*"), alerts, sink, ckpt)
+    legs = account_legs(clean_transactions(txns), extra=["txn_date"])
+    want = legs.where("acct_id = 'A' and txn_date > 1").selectExpr(
+        "acct_id", "counterparty", "role", "amount", "txn_date", "1", "txn_date - 1")
+    assert _rows(spark.read.parquet(sink)) == _rows(want) != []
