@@ -10,6 +10,8 @@ from acctwatch.llm.common import saved
 PREFIX_CHARS = 256
 # The broadcast set of surviving groups holds at most this many integers.
 GROUP_SLOTS = 1 << 20
+# A group with over one in this many of all copies is large; so there are fewer large groups than that.
+LARGE_GROUPS = 1000
 
 
 def normalized(text: Column) -> Column:
@@ -58,7 +60,13 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
 
     same = (hashed.where("suspect").groupBy("text_sha256")
             .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    checked = hashed.where("suspect").join(same, "text_sha256")
+    same = saved(same)
+    total = same.agg(F.sum("group_size")).first()[0] or 0
+    large = F.broadcast(same.where(F.col("group_size") * LARGE_GROUPS > total))
+    suspects = hashed.where("suspect")
+    # Large groups stay where they are; only the rows of small ones meet by hash.
+    checked = suspects.join(large, "text_sha256").unionByName(
+        suspects.join(large, "text_sha256", "left_anti").join(same, "text_sha256"))
     alone = (hashed.where("suspect is null")
              .select("text_sha256", "doc_id", "suspect", F.col("doc_id").alias("keep_id"),
                      F.lit(1).cast("long").alias("group_size")))
