@@ -30,7 +30,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# May run on into the words that follow; the country's length tells the end.
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")
+_WORD_SIGN = re.compile(r"[A-Za-z0-9]")
+# Signs in an account number, without spaces, for each country of the IBAN registry.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 class Span(NamedTuple):
@@ -77,6 +86,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _account_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that end where their country says; those of other countries may end after any word."""
+    m = _IBAN.search(text)
+    while m:
+        signs = [i for i in range(*m.span()) if text[i] != " "]
+        length = IBAN_LENGTHS.get(m.group()[:2])
+        ends = [signs[n - 1] + 1 for n in ([length] if length else range(len(signs), 0, -1)) if n <= len(signs)]
+        end = next((e for e in ends if not _WORD_SIGN.match(text, e) and mod_97(text[m.start():e])), None)
+        if end:
+            yield m.start(), end
+        # What only looked like a number may hide the start of a real one.
+        m = _IBAN.search(text, end or m.start() + 1)
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -89,9 +112,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m.group())) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod_97(m.group()):
-            yield "iban", *m.span()
+    for start, end in _account_numbers(text):
+        yield "iban", start, end
 
 
 def find_spans(text: str | None) -> list[Span]:

@@ -114,6 +114,19 @@ def test_check_digits_and_context_words():
     assert masked(text, find_spans(text)) == "mail [EMAIL] or [CARD]"
 
 
+@pytest.mark.parametrize("number", [
+    # Public example numbers, not real accounts.
+    "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
+    "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "GB82 WEST 1234 5698 7654 32",
+    "DZ58 0002 1000 0111 3000 0005 70"])
+def test_account_numbers_end_before_the_words_that_follow(number):
+    for after in ["", " EUR 50", " BIC ABCDESMM", " 50", " 1234 5678", ", EUR", "\nEUR"]:
+        for before in ["", "REF DE12 "]:
+            for written in (number, number.replace(" ", "")):
+                text = before + written + after
+                assert masked(text, find_spans(text)) == f"{before}[IBAN]{after}"
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = documents(spark, [*ODD_TEXTS, "x@y.zz"])
     assert [len(r.spans) for r in detect_personal_data(docs).orderBy("doc_id").collect()] == [0] * 8 + [1]
