@@ -174,13 +174,16 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCUMENTS) -> QualityModel:
-    """Fit the classifier on up to ``limit`` labelled documents that are not held out."""
+    """Fit the classifier on up to ``limit`` labelled documents that are not held out.
+
+    The word vectors need no labels and come from the texts of all documents.
+    """
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()
                            & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    vectors = word_vectors(sample)
+    vectors = word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     @F.pandas_udf("array<double>")

@@ -16,7 +16,7 @@ from acctwatch.llm.personal_data import (
     mask_personal_data,
     masked,
 )
-from acctwatch.llm.quality import fit_quality, held_out, quality_score
+from acctwatch.llm.quality import fit_quality, held_out, quality_score, word_vectors
 from acctwatch.llm.subwords import MODEL_FILE, PieceCodec, encode_documents
 
 SCHEMA = "doc_id long, text string, score string, spans string"
@@ -151,6 +151,13 @@ def test_quality_tells_prose_from_junk_on_held_out_rows(spark):
     assert np.mean([(r.p >= 0.5) == (r.doc_id % 3 > 0) for r in rows]) > 0.97
 
 
+def test_word_vectors_learn_from_documents_without_labels(spark):
+    docs = documents(spark, ["the old house", "a quiet zebra sleeps"] * 5)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 10, 2)], "doc_id long, quality int, toxic int")
+    np.testing.assert_array_equal(fit_quality(docs, labels).vectors, word_vectors(docs))
+    assert not np.array_equal(word_vectors(docs), word_vectors(docs.where("doc_id % 2 = 0")))
+
+
 def test_quality_without_labels_and_of_odd_texts(spark):
     docs = documents(spark, ODD_TEXTS)
     empty = spark.createDataFrame([], "doc_id long, quality int, toxic int")
