@@ -113,12 +113,13 @@ def _longs(values) -> Column:
 
 def _notices_of_class(hashed: DataFrame, members: list) -> DataFrame:
     width, stride, bands = _windows(members)
-    starts = F.explode(F.sequence(F.lit(1), F.size("hashes"), F.lit(stride)))
-    windows = (hashed.select("doc_id", "hashes", starts.alias("at"))
-               .select("doc_id", F.slice("hashes", F.col("at"), width).alias("window")))
     # A hash value tells its band, so one overlap test looks into all of them.
-    banded = sorted({m for t in members for m in t.minima[:bands]})
-    retrieved = windows.where(F.arrays_overlap(_minima(F.col("window"), bands), _longs(banded)))
+    banded = _longs(sorted({m for t in members for m in t.minima[:bands]}))
+    # Windows are cut and tested inside the text's row: rows of their own would each carry all its hashes.
+    near = F.filter(F.transform(F.sequence(F.lit(1), F.size("hashes"), F.lit(stride)),
+                                lambda at: F.slice("hashes", at, width)),
+                    lambda window: F.arrays_overlap(_minima(window, bands), banded))
+    retrieved = hashed.select("doc_id", F.explode(near).alias("window"))
     held = F.array(*[
         F.struct(F.lit(t.license).alias("license"),
                  (F.size(F.array_intersect("window", _longs(t.shingles))) / len(t.shingles))

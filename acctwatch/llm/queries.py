@@ -15,6 +15,8 @@ from acctwatch.llm.personal_data import BASE_KINDS, detect_personal_data
 from acctwatch.llm.quality import KEEP_SCORE, fit_quality, held_out, quality_score
 from acctwatch.llm.sharding import hilbert_shards
 from acctwatch.llm.subwords import encode_documents
+from acctwatch.llm.toxicity import TOXIC_SCORE, toxicity_scores
+from acctwatch.llm.vector_codes import compressed_vectors
 from acctwatch.llm.vector_search import top_k, usable_vectors
 
 # Every n-th vector asks for its neighbours.
@@ -97,3 +99,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in BASE_KINDS],
                         F.sha2(_joined(base).cast("binary"), 256).alias("base_sha256"),
                         _joined(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from many voters and the labels of three quarters of the documents."""
+    return toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as 16 codebook indexes, with what the code loses."""
+    return compressed_vectors(table(spark, data_dir, "embeddings"))
