@@ -177,14 +177,19 @@ def approx_counterparty_diversity(legs: DataFrame, log_buckets: int = 12) -> Dat
     )
 
 
-def features_from_legs(legs: DataFrame, legacy: bool = False) -> DataFrame:
-    """The eighteen-column feature table from legs, in one aggregate."""
+def features_from_legs(legs: DataFrame, legacy: bool = False, by: str | None = None) -> DataFrame:
+    """The eighteen-column feature table from legs, in one aggregate.
+
+    With ``by``, a column of ``legs``, there is one such table per value of it.
+    """
+    extra = [by] if by else []
     aggs = (amount_aggs() + span_aggs()[1:] + night_aggs() + self_aggs(legacy)
             + channel_aggs() + unknown_aggs())
-    agg = legs.groupBy("acct_id").agg(*aggs)
+    agg = legs.groupBy(*extra, "acct_id").agg(*aggs)
     days = C.active_days(F.col("first_txn"), F.col("last_txn"))
     std = F.coalesce(F.col("_std_amt"), F.lit(0.0))
     return agg.select(
+        *extra,
         F.col("acct_id"),
         F.col("txn_count"),
         F.col("total_amt"),
@@ -209,3 +214,15 @@ def features_from_legs(legs: DataFrame, legacy: bool = False) -> DataFrame:
 def build_account_features(txns: DataFrame, legacy: bool = False) -> DataFrame:
     """Raw transfers (columns by name) to one feature row per account."""
     return features_from_legs(legs_for_features(clean_transactions(txns)), legacy)
+
+
+def account_features_as_of(txns: DataFrame, days: list[int]) -> DataFrame:
+    """Feature tables over the transfers up to each of ``days``, told apart by the column as_of.
+
+    The log is read and cleaned once. A transfer counts towards every later day
+    given, and partial aggregates shrink these copies before they are shuffled.
+    """
+    counted = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d >= F.col("txn_date"))
+    clean = clean_transactions(txns).withColumn("as_of", F.explode(counted))
+    legs = account_legs(clean, extra=["is_channel_unk", "is_toacct_unk", "as_of"])
+    return features_from_legs(legs, by="as_of")

@@ -4,13 +4,11 @@ Training, scoring and the per-round loss curve all run as Spark ML jobs. The
 saved model is a ``PipelineModel`` of a ``VectorAssembler`` (whose input
 columns are the ordered feature list) and a ``GBTClassificationModel``.
 
-MLlib has no patience rule, warm start or way to cut a fitted model short, so
-early stopping fits a block of rounds, reads the hold-out loss of every round
-in one distributed pass (``evaluateEachIteration``), grows the block until
-the patience rule fires or the round cap is reached, and finally refits with
-exactly the best number of rounds. A refit with the same seed and input
-reproduces the first rounds of a longer fit, so the curve read from the
-longer fit is the curve of the kept model.
+MLlib has no patience rule or warm start, so early stopping fits a block of
+rounds, reads the hold-out loss of every round in one distributed pass
+(``evaluateEachIteration``), grows the block until the patience rule fires or
+the round cap is reached, and keeps the first trees of that model up to the
+best round.
 """
 
 from __future__ import annotations
@@ -80,6 +78,16 @@ def prepare_training_frame(df: DataFrame, features: list[str], label: str) -> Da
     return df.select(*cols, F.col(label).cast("double").alias(label)).repartition(parts).cache()
 
 
+def features_by_type(df: DataFrame, without: list[str]) -> tuple[list[str], list[str]]:
+    """(inputs, left out): the numeric and boolean columns of ``df`` in order, and all its other columns.
+
+    Columns named in ``without`` (such as the label) are in neither list.
+    """
+    columns = [f for f in df.schema if f.name not in without]
+    inputs = [f.name for f in columns if isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+    return inputs, [f.name for f in columns if f.name not in inputs]
+
+
 def fit(df: DataFrame, features: list[str], label: str = "alert_flag", rounds: int = 100,
         params: dict | None = None) -> PipelineModel:
     """Fit assembler + boosted trees for a fixed number of rounds."""
@@ -97,6 +105,22 @@ def model_features(model: PipelineModel) -> list[str]:
     return list(model.stages[0].getInputCols())
 
 
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The same model with only its first ``rounds`` trees, as if the fit had ended there."""
+    trees = tree_model(model)
+    if rounds >= trees.getNumTrees:
+        return model
+    spark = SparkSession.active()
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    kept = new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = new_array(jvm.double, rounds)
+    for i, tree in enumerate(trees._java_obj.trees()[:rounds]):
+        kept[i], weights[i] = tree, trees.treeWeights[i]
+    cut = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{trees.uid}_{rounds}", kept, weights, trees.numFeatures, 2))
+    return PipelineModel([*model.stages[:-1], trees._copyValues(cut)])
+
+
 def round_losses(model: PipelineModel, df: DataFrame) -> list[float]:
     """Mean binary log loss of the first r trees, for every r, in one pass.
 
@@ -127,7 +151,7 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[s
                             first_block: int = FIRST_BLOCK) -> StoppingResult:
     """Fit until ``patience`` rounds pass without a lower hold-out loss.
 
-    Returns the model refitted with the best number of rounds, that round,
+    Returns the model cut after the best number of rounds, that round,
     the number of rounds the stopping rule ran (min(cap, best + patience)),
     and both loss curves over those rounds.
     """
@@ -144,10 +168,9 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[s
         # Each larger block starts anew, so grow fast to keep refits few.
         block = min(max_rounds, 4 * block)
     train_curve = round_losses(model, train)[:rounds_run]
-    kept = model if best == block else fit(train, features, label, best, params)
     train.unpersist()
     valid.unpersist()
-    return StoppingResult(kept, best, rounds_run, train_curve, valid_curve[:rounds_run])
+    return StoppingResult(first_rounds(model, best), best, rounds_run, train_curve, valid_curve[:rounds_run])
 
 
 def score(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:

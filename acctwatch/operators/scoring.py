@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from acctwatch.functions.columns import safe_share, strip_key
 from acctwatch.operators.features import MODEL_FEATURES
+from acctwatch.session import checkpoint_root
 from acctwatch.sources.tables import find_predict_key
 
 
@@ -102,6 +103,49 @@ def align_features(df: DataFrame, names: list[str], key: str = "acct_id") -> Dat
     )
 
 
+def _running_shares(counts: DataFrame) -> DataFrame:
+    """Per feature, the shares of all and of listed accounts with at most each value.
+
+    ``counts`` has (feature, value, n_all, n_listed). Values are dealt out in
+    order and added up block by block, so no task sorts all values of a feature.
+    """
+    checkpoint_root(counts.sparkSession)
+    blocks = (counts.repartitionByRange("feature", "value").withColumn("block", F.spark_partition_id()).checkpoint())
+    sums = blocks.groupBy("feature", "block").agg(*[F.sum(c).alias(f"{c}_sum") for c in ("n_all", "n_listed")])
+    earlier = Window.partitionBy("feature").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("feature")
+    starts = sums.select("feature", "block", *[c for n in ("n_all", "n_listed") for c in (
+        F.coalesce(F.sum(f"{n}_sum").over(earlier), F.lit(0)).alias(f"{n}_before"),
+        F.sum(f"{n}_sum").over(whole).alias(f"{n}_total"))])
+    within = Window.partitionBy("feature", "block").orderBy("value")
+    return blocks.join(F.broadcast(starts), ["feature", "block"]).select("feature", *[
+        F.try_divide(F.sum(n).over(within) + F.col(f"{n}_before"), F.col(f"{n}_total")).alias(n.replace("n_", "share_"))
+        for n in ("n_all", "n_listed")])
+
+
+def scoring_input_check(features: DataFrame, names: list[str], listing: DataFrame) -> DataFrame:
+    """(feature, position, status, shift): what scoring on the model features ``names`` will work with.
+
+    A column of the feature table is 'used' or 'dropped'; a model feature that
+    the table lacks is 'zero_filled'. ``shift`` says how far listed accounts
+    differ from all accounts in a used feature: the largest gap between the
+    shares of both with at most some value. It is null if no listed account has
+    history.
+    """
+    used = [c for c in names if c in features.columns]
+    keys = distinct_list_keys(listing).select(F.col("acct").alias("acct_id"), F.lit(1).alias("listed"))
+    values = features.join(keys, "acct_id", "left").select("listed", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in used])))
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_all"), F.count("listed").alias("n_listed"))
+    shifts = _running_shares(counts).groupBy("feature").agg(
+        F.max(F.abs(F.col("share_all") - F.col("share_listed"))).alias("shift"))
+    columns = [(c, i, "used" if c in used else "zero_filled") for i, c in enumerate(names, 1)]
+    columns += [(c, None, "dropped") for c in features.columns if c not in names]
+    report = features.sparkSession.createDataFrame(columns, "feature string, position int, status string")
+    return report.join(shifts, "feature", "left").select(
+        "feature", "position", "status", F.when(F.col("status") == "zero_filled", 0.0).otherwise(F.col("shift")).alias("shift"))
+
+
 def scoring_feature_rows(listing: DataFrame, features: DataFrame,
                          names: list[str] | None = None) -> DataFrame:
     """One row per distinct list key: own features, or the all-account means.

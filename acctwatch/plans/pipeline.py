@@ -137,9 +137,12 @@ def build_training_set(features: DataFrame, alerts: DataFrame,
     Fails when no alert key matches a feature row. Adds shuffle_pos, the
     seeded order in which the set is written.
     """
-    labeled = S.label_accounts(features, S.resolve_alert_keys(alerts))
-    balanced = S.undersample(labeled, seed=seed)
-    return S.shuffle_positions(balanced, seed=seed)
+    return balanced_set(S.label_accounts(features, S.resolve_alert_keys(alerts)), seed)
+
+
+def balanced_set(labeled: DataFrame, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """As ``build_training_set``, from accounts that have their alert_flag already."""
+    return S.shuffle_positions(S.undersample(labeled, seed=seed), seed=seed)
 
 
 def run_training_set(spark: SparkSession, alert_path: str, layout: Layout,
@@ -168,10 +171,7 @@ def train_and_evaluate(spark: SparkSession, training_set: DataFrame, layout: Lay
                                seed=seed)
     split.write.mode("overwrite").parquet(layout.split)
     split = spark.read.parquet(layout.split)
-    train = split.where(~F.col("is_validation"))
-    valid = split.where(F.col("is_validation"))
-    result = ML.fit_with_early_stopping(train, valid, MODEL_FEATURES, params=params,
-                                        max_rounds=max_rounds, patience=patience)
+    result, row = fit_and_tune(split, MODEL_FEATURES, params=params, max_rounds=max_rounds, patience=patience)
     ML.save_model(result.model, layout.model)
     curve = [(i + 1, float(t), float(v)) for i, (t, v) in
              enumerate(zip(result.train_loss, result.valid_loss))]
@@ -179,20 +179,29 @@ def train_and_evaluate(spark: SparkSession, training_set: DataFrame, layout: Lay
         layout.loss_curve)
     IO.write_table(ML.split_importance(spark, layout.model), layout.importance, fmt="csv",
                    sort_by="rank")
+    IO.save_threshold(spark, row["best_threshold"], layout.threshold)
+    spark.createDataFrame([{k: row[k] for k in row if k != "valid_log_loss"}], HOLDOUT_SCHEMA).write.mode(
+        "overwrite").parquet(layout.holdout_metrics)
+
 
-    scored = ML.score(ML.load_model(layout.model), valid)
-    evaluation = M.full_evaluation(scored).first()
-    IO.save_threshold(spark, evaluation["best_threshold"], layout.threshold)
+def fit_and_tune(split: DataFrame, features: list[str], **stopping) -> tuple[ML.StoppingResult, dict]:
+    """Fit on the rows of ``split`` that are not is_validation; stop and tune the threshold on the others.
+
+    The second value holds the row counts, the rounds, and the hold-out quality
+    at the tuned threshold. ``stopping`` goes to ``fit_with_early_stopping``.
+    """
+    valid = split.where("is_validation")
+    result = ML.fit_with_early_stopping(split.where("not is_validation"), valid, features, **stopping)
+    evaluation = M.full_evaluation(ML.score(result.model, valid)).first()
     counts = split.agg(F.count_if(~F.col("is_validation")).alias("n_train"),
                        F.count_if(F.col("is_validation")).alias("n_valid")).first()
-    row = {
+    return result, {
         "n_train": int(counts["n_train"]), "n_valid": int(counts["n_valid"]),
         "best_round": int(result.best_round), "rounds_run": int(result.rounds_run),
+        "valid_log_loss": float(result.valid_loss[result.best_round - 1]),
         **{k: evaluation[k] for k in ("best_threshold", "precision", "recall", "f1", "accuracy",
                                       "tn", "fp", "fn", "tp")},
     }
-    spark.createDataFrame([row], HOLDOUT_SCHEMA).write.mode("overwrite").parquet(
-        layout.holdout_metrics)
 
 
 HOLDOUT_SCHEMA = (

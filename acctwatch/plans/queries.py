@@ -14,11 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from acctwatch.operators import explain as EX
 from acctwatch.operators import features as FE
+from acctwatch.operators import metrics as M
 from acctwatch.operators import model as ML
 from acctwatch.operators import sampling as S
 from acctwatch.operators import scoring as SC
 from acctwatch.operators import alerts as AL
+from acctwatch.operators import network as N
 from acctwatch.operators.transactions import account_ids
 from acctwatch.operators.transactions import (
     account_legs as _account_legs,
@@ -29,6 +32,7 @@ from acctwatch.operators.transactions import (
 from acctwatch.operators.transactions import (
     transaction_quality_report as _quality_report,
 )
+from acctwatch.plans import evaluation as EV
 from acctwatch.plans import pipeline as P
 from acctwatch.session import checkpoint_root, work_path
 from acctwatch.streaming import jobs as ST
@@ -238,6 +242,11 @@ def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
                              S.resolve_alert_keys(_alerts(spark, data_dir)))
 
 
+def alert_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A risk score by association for every account that is linked with another one."""
+    return N.risk_by_association(N.account_links(_txn(spark, data_dir)), S.resolve_alert_keys(_alerts(spark, data_dir)))
+
+
 def activity_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's first and last transfer time as Unix seconds, free of the session's time zone."""
     start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -336,6 +345,27 @@ def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.gain_importance(spark, ML.load_model(layout.model))
 
 
+# Days by which the backtest's models are trained.
+BACKTEST_DAYS = [60, 90]
+
+
+def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models trained by day 60 and 90 find the accounts that are alerted after it."""
+    return EV.temporal_backtest(_txn(spark, data_dir), _alerts(spark, data_dir), BACKTEST_DAYS)
+
+
+def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the classifier on each of five folds that it did not learn from."""
+    return EV.cross_validate(_training_set(spark, data_dir).select("acct_id", "alert_flag", *FE.MODEL_FEATURES))
+
+
+def counterparty_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out quality without and with the number of counterparties as a feature."""
+    layout = run_layout(spark, data_dir, "counterparty-model")
+    return EV.compare_counterparty_feature(_training_set(spark, data_dir), _legs(spark, data_dir), layout.model,
+                                           layout.path("columns_left_out"))
+
+
 # Scoring ---------------------------------------------------------------------
 
 def resolve_predict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,6 +400,11 @@ def align_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.align_features(_features(spark, data_dir), ALIGN_EXAMPLE_FEATURES)
 
 
+def scoring_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unused columns before scoring, and how unusual the listed accounts are."""
+    return SC.scoring_input_check(_saved(_features(spark, data_dir)), ALIGN_EXAMPLE_FEATURES, _listing(spark, data_dir))
+
+
 def predict_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full predictions of the workflow: one row per list row."""
     layout = _workflow(spark, data_dir, "prediction")
@@ -377,6 +412,17 @@ def predict_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "acct", "label", "probability", "req_id")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature of every listed account raises or lowers its predicted probability."""
+    layout = _model_layout(spark, data_dir)
+    model, threshold = ML.load_model(layout.model), IO.load_threshold(spark, layout.threshold)
+    features, names = P.read_features(spark, layout), ML.model_features(model)
+    rows = SC.scoring_feature_rows(_listing(spark, data_dir), features, names)
+    found = EX.feature_contributions(model, rows, SC.feature_means(features, names).first().asDict())
+    return found.select(F.col("acct_id").alias("acct"), "feature", "value", "probability",
+                        M.predicted(F.col("probability"), threshold).alias("label"), "contribution", "rank")
+
+
 def end_to_end_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission of the whole resumable workflow, keyed by req_id."""
     layout = _workflow(spark, data_dir, "prediction")

@@ -48,11 +48,14 @@ def _format_of(path: str, fmt: str | None) -> str:
 def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Scan one table as delivered: CSV columns all text, Parquet as typed.
 
-    Words for a missing value in CSV text become null.
+    CSV fields may hold commas, doubled quotes and line breaks inside quotes, and
+    keep the white space around them; words for a missing value become null. As
+    a line break need not end a row, each CSV file is read by one task, so large
+    deliveries should come as many files.
     """
     fmt = _format_of(path, fmt)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
         return raw.select(*[F.when(~F.col(f"`{c}`").isin(MISSING_WORDS), F.col(f"`{c}`")).alias(c)
                             for c in raw.columns])
     return spark.read.format(fmt).load(path)
@@ -142,6 +145,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.format(fmt).load(path)
 
 
+def import_delivery(spark: SparkSession, txn_path: str, alert_path: str, list_path: str, out_dir: str) -> None:
+    """Load delivered CSV files into the three input tables under ``out_dir``.
+
+    Columns are found by name and stay text, but for day numbers. Fails before
+    writing anything if a list has no key column or the log lacks a column.
+    """
+    txns = read_transactions(spark, txn_path, "csv")
+    alerts, listing = (read_raw(spark, path, "csv") for path in (alert_path, list_path))
+    find_alert_key(alerts.columns)
+    find_predict_key(listing.columns)
+    if "event_date" in alerts.columns:
+        alerts = alerts.withColumn("event_date", _day_number(alerts, "event_date"))
+    for name, table in (("acct_transaction", txns), ("acct_alert", alerts), ("acct_predict", listing)):
+        write_table(table, table_path(out_dir, name))
+
+
 THRESHOLD_SCHEMA = T.StructType([T.StructField("best_threshold", T.DoubleType())])
 DEFAULT_THRESHOLD = 0.5
 
