@@ -444,7 +444,7 @@ def stream_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = run_layout(spark, data_dir, "stream-features")
     ST.stream_account_features(spark, IO.table_path(data_dir, "acct_transaction"),
                                layout.path("features"), layout.path("checkpoint"))
-    return ST.read_latest(spark, layout.path("features")).select(*FE.FEATURE_COLUMNS)
+    return UP.read_features(spark, layout.path("features"))
 
 
 def stream_label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,49 @@
-"""Merging a new batch of transfers into an existing feature table.
-
-The feature table alone cannot absorb new transfers (a distinct channel count
-or a standard deviation does not add up), so the merge keeps a per-account
-state table beside it: leg count, amount sum, mean and sum of squared
-deviations, extremes, first and last time, the channel set and the counts
-behind each ratio. A new batch is summarised into the same state with one
-aggregate, combined with the old state in one full outer join on acct_id
-(variance by the pairwise formula of Chan et al.), and the feature table is
-re-derived from the combined state. Each merge writes a new version of both
-tables and records its batch id; a batch id already merged is refused.
+"""A feature table that new transfers are merged into, and in which a whole day can be corrected.
+
+The features alone cannot absorb new transfers (a standard deviation or a
+distinct count does not add up), so the table holds what they follow from: per
+account the leg count, amount sum, mean and sum of squared deviations, extremes,
+times and the counts behind each ratio, and in a table of its own each (account,
+channel) pair once. A hub with very many channel texts is so many small rows.
+
+Both tables are split by a hash of the account into parts with two slots each. A
+batch rewrites only the parts that hold its accounts, into the slots not in use,
+and then writes a new index of the slots in use and the batches merged. Until
+that index is there, readers and reruns see the old state, so a stop at any
+step loses nothing and counts nothing twice; the next rewrite of a part takes
+the place of its old version.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from acctwatch.functions import columns as C
 from acctwatch.operators import features as FE
-from acctwatch.operators.transactions import clean_transactions
-from acctwatch.streaming.jobs import _write_version, read_latest
+from acctwatch.operators.transactions import account_ids, clean_transactions
+from acctwatch.session import checkpoint_root
+from acctwatch.sources import tables as IO
 
+# Parts of a new table; an existing one keeps its number.
+PARTS = 64
+_COUNTS = ["n", "night_n", "self_n", "chan_unk_n", "to_unk_n"]
 
-def batch_state(txns: DataFrame) -> DataFrame:
-    """Mergeable per-account state of a batch of raw transfers."""
-    legs = FE.legs_for_features(clean_transactions(txns))
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for steps that read it more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+# Mergeable state ---------------------------------------------------------------
+
+def account_state(legs: DataFrame) -> DataFrame:
+    """Mergeable state of each account over its legs."""
     self_leg = F.when(F.col("acct_id") == F.col("counterparty"), 1).otherwise(0)
     return legs.groupBy("acct_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -37,7 +54,6 @@ def batch_state(txns: DataFrame) -> DataFrame:
         F.min("amount").alias("mn"),
         F.min("txn_ts").alias("first_txn"),
         F.max("txn_ts").alias("last_txn"),
-        F.collect_set("channel").alias("channels"),
         F.sum("is_night").cast("long").alias("night_n"),
         F.sum(self_leg).cast("long").alias("self_n"),
         F.sum("is_channel_unk").cast("long").alias("chan_unk_n"),
@@ -45,47 +61,24 @@ def batch_state(txns: DataFrame) -> DataFrame:
     )
 
 
-def combine_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Account-wise merge of two states; accounts on one side pass through."""
-    a = old.alias("a")
-    b = new.alias("b")
-    j = a.join(b, F.col("a.acct_id") == F.col("b.acct_id"), "full_outer")
-
-    def pick(c: str, fn) -> F.Column:
-        return (F.when(F.col(f"a.{c}").isNull(), F.col(f"b.{c}"))
-                .when(F.col(f"b.{c}").isNull(), F.col(f"a.{c}"))
-                .otherwise(fn(F.col(f"a.{c}"), F.col(f"b.{c}"))))
-
-    n1 = F.coalesce(F.col("a.n"), F.lit(0)).cast("double")
-    n2 = F.coalesce(F.col("b.n"), F.lit(0)).cast("double")
-    delta = F.coalesce(F.col("b.mean"), F.lit(0.0)) - F.coalesce(F.col("a.mean"), F.lit(0.0))
-    n = n1 + n2
-    both = F.col("a.n").isNotNull() & F.col("b.n").isNotNull()
-    mean = F.when(both, F.col("a.mean") + delta * n2 / n).otherwise(
-        F.coalesce(F.col("a.mean"), F.col("b.mean")))
-    m2 = F.when(both, F.col("a.m2") + F.col("b.m2") + delta * delta * n1 * n2 / n).otherwise(
-        F.coalesce(F.col("a.m2"), F.col("b.m2")))
-
-    def add(c: str) -> F.Column:
-        return (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0)))
-
-    return j.select(
-        F.coalesce(F.col("a.acct_id"), F.col("b.acct_id")).alias("acct_id"),
-        add("n").cast("long").alias("n"),
-        pick("s", lambda x, y: x + y).alias("s"),
-        mean.alias("mean"),
-        m2.alias("m2"),
-        pick("mx", F.greatest).alias("mx"),
-        pick("mn", F.least).alias("mn"),
-        F.least(F.col("a.first_txn"), F.col("b.first_txn")).alias("first_txn"),
-        F.greatest(F.col("a.last_txn"), F.col("b.last_txn")).alias("last_txn"),
-        pick("channels", F.array_union).alias("channels"),
-        *[add(c).cast("long").alias(c) for c in ("night_n", "self_n", "chan_unk_n", "to_unk_n")],
-    )
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per account from a few of them, variances by the pairwise formula of Chan et al."""
+    def both(a: Column, b: Column) -> Column:
+        n, delta = a.n + b.n, b.mean - a.mean
+        return F.struct(n.alias("n"), (a.mean + delta * b.n / n).alias("mean"),
+                        (a.m2 + b.m2 + delta * delta * a.n * b.n / n).alias("m2"))
+
+    moments = F.collect_list(F.struct(F.col("n").cast("double").alias("n"), "mean", "m2"))
+    merged = states.groupBy("acct_id").agg(
+        *[F.sum(c).alias(c) for c in ["s", *_COUNTS]], F.max("mx").alias("mx"), F.min("mn").alias("mn"),
+        F.min("first_txn").alias("first_txn"), F.max("last_txn").alias("last_txn"), moments.alias("m"))
+    one = F.reduce(F.slice("m", 2, F.size("m")), F.col("m")[0], both)
+    return merged.withColumn("one", one).select(
+        "acct_id", "n", "s", "one.mean", "one.m2", "mx", "mn", "first_txn", "last_txn", *_COUNTS[1:])
 
 
 def features_from_state(state: DataFrame) -> DataFrame:
-    """The feature table from account state, with the batch formulas."""
+    """The feature table from account states with their channel_nunique, by the formulas of the full build."""
     n = F.col("n")
     std = F.when(n > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (n - 1))).otherwise(0.0)
     days = C.active_days(F.col("first_txn"), F.col("last_txn"))
@@ -98,44 +91,151 @@ def features_from_state(state: DataFrame) -> DataFrame:
         C.safe_share(F.col("self_n"), n).alias("self_txn_ratio"),
         C.relative_to_mean(F.col("mx"), F.col("mean")).alias("max_to_avg"),
         C.relative_to_mean(std, F.col("mean")).alias("amount_cv"),
-        F.size("channels").cast("long").alias("channel_nunique"),
+        "channel_nunique",
         C.safe_share(F.col("chan_unk_n"), n).alias("is_channel_unk"),
         C.safe_share(F.col("to_unk_n"), n).alias("is_toacct_unk"),
     )
 
 
-class BatchAlreadyMerged(ValueError):
-    """Raised when a batch id has been merged into the table before."""
+# The table on disk ---------------------------------------------------------------
+
+@dataclass
+class Index:
+    """Which slot of each part is in use, and which batches the table holds."""
+
+    version: int = 0
+    parts: int = PARTS
+    slots: dict[int, int] = field(default_factory=dict)
+    batches: set[str] = field(default_factory=set)
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64("acct_id"), F.lit(self.parts)).cast("int")
+
+
+def read_index(spark: SparkSession, root: str) -> Index:
+    """The newest of the two index files; the other one may be missing or unfinished."""
+    found = Index()
+    for slot in (0, 1):
+        try:
+            rows = spark.read.schema(_INDEX_SCHEMA).parquet(os.path.join(root, "index", str(slot))).collect()
+        except AnalysisException:
+            continue
+        if rows and rows[0].version > found.version:
+            r = rows[0]
+            found = Index(r.version, r.parts, dict(r.slots), set(r.batches))
+    return found
+
+
+_INDEX_SCHEMA = "version int, parts int, slots map<int,int>, batches array<string>"
+
+
+def _write_index(spark: SparkSession, root: str, index: Index) -> None:
+    row = (index.version, index.parts, index.slots, sorted(index.batches))
+    spark.createDataFrame([row], _INDEX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(root, "index", str(index.version % 2)))
+
+
+def _read_parts(spark: SparkSession, root: str, name: str, index: Index, parts: set[int] | None = None) -> DataFrame | None:
+    """The rows in use of a table, of all its parts or of those given; None if there are none."""
+    in_use = [[p for p, s in index.slots.items() if s == slot and (parts is None or p in parts)] for slot in (0, 1)]
+    if not any(in_use):
+        return None
+    rows = spark.read.parquet(os.path.join(root, name))
+    return rows.where(" or ".join(f"(slot = {slot} and part in ({', '.join(map(str, listed))}))"
+                                  for slot, listed in enumerate(in_use) if listed)).drop("part", "slot")
+
+
+def _write_parts(rows: DataFrame, root: str, name: str, index: Index, parts: set[int]) -> None:
+    """Write ``parts`` of a table into the slots not in use, replacing what these held."""
+    free = F.create_map(*[F.lit(x) for p in sorted(parts) for x in (p, 1 - index.slots.get(p, 1))])
+    (rows.withColumn("part", index.part()).withColumn("slot", free[F.col("part")]).repartition("part")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot")
+     .parquet(os.path.join(root, name)))
+
+
+def _change(spark: SparkSession, root: str, index: Index, legs: DataFrame, replaced: DataFrame | None,
+            batches: set[str]) -> None:
+    """Merge the states of ``legs`` into the table, after the accounts ``replaced`` (acct_id) have left it."""
+    new = saved(account_state(legs))
+    pairs = saved(legs.select("acct_id", "channel").distinct())
+    accounts = new.select("acct_id") if replaced is None else new.select("acct_id").union(replaced)
+    parts = {r.part for r in accounts.select(index.part().alias("part")).distinct().collect()}
+    old, old_pairs = (_read_parts(spark, root, name, index, parts) for name in ("accounts", "channels"))
+    if old is not None:
+        old = old.drop("channel_nunique")
+        if replaced is not None:
+            old, old_pairs = (t.join(replaced, "acct_id", "left_anti") for t in (old, old_pairs))
+        new, pairs = merge_states(old.unionByName(new)), old_pairs.unionByName(pairs).distinct()
+    # An empty part leaves no file to take the place of its old version, so it is no longer in use.
+    pairs = saved(pairs)
+    channels = pairs.groupBy("acct_id").agg(F.count(F.lit(1)).alias("channel_nunique"))
+    _write_parts(pairs, root, "channels", index, parts)
+    _write_parts(new.join(channels, "acct_id"), root, "accounts", index, parts)
+    filled = {r.part for r in pairs.select(index.part().alias("part")).distinct().collect()}
+    slots = {p: s for p, s in index.slots.items() if p not in parts}
+    slots |= {p: 1 - index.slots.get(p, 1) for p in filled}
+    _write_index(spark, root, Index(index.version + 1, index.parts, slots, batches))
 
 
-def _merged_ids(spark: SparkSession, root: str) -> set[str]:
-    log = read_latest(spark, os.path.join(root, "batches"))
-    return set() if log is None else {r["batch_id"] for r in log.collect()}
+class BatchAlreadyMerged(ValueError):
+    """Raised when a batch id has been merged into the table before."""
 
 
-def upsert_features(spark: SparkSession, root: str, txns: DataFrame, batch_id: str) -> int:
-    """Merge one batch of raw transfers into the feature table at ``root``.
+def upsert_features(spark: SparkSession, root: str, txns: DataFrame, batch_id: str, parts: int = PARTS,
+                    forget: str | None = None) -> int:
+    """Merge one batch of raw transfers into the feature table at ``root``; returns the new version.
 
-    Creates the table when ``root`` is empty. Returns the new version number.
-    The batch-id log is small (one row per merge) and is read on the driver.
+    Creates the table, with ``parts`` parts, when there is none. ``forget`` names
+    an earlier batch that can never come again, so that its id need not be kept.
     """
-    merged = _merged_ids(spark, root)
-    if batch_id in merged:
+    index = read_index(spark, root)
+    if batch_id in index.batches:
         raise BatchAlreadyMerged(f"batch {batch_id!r} is already in the table")
-    state_root = os.path.join(root, "state")
-    version = len(merged) + 1
-    # A merge that stopped half-way may have left this version's state behind.
-    old = read_latest(spark, state_root, before=version)
-    new = batch_state(txns)
-    state = new if old is None else combine_states(old, new)
-    _write_version(state, state_root, version)
-    state = read_latest(spark, state_root)
-    _write_version(features_from_state(state).select(*FE.FEATURE_COLUMNS),
-                   os.path.join(root, "features"), version)
-    log = spark.createDataFrame([(b,) for b in sorted(merged | {batch_id})], "batch_id string")
-    _write_version(log, os.path.join(root, "batches"), version)
-    return version
+    if not index.version:
+        index.parts = parts
+    legs = FE.legs_for_features(clean_transactions(txns))
+    _change(spark, root, index, legs, None, (index.batches | {batch_id}) - {forget})
+    return index.version + 1
 
 
 def read_features(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_latest(spark, os.path.join(root, "features"))
+    """The feature table as of the last finished change; None before the first."""
+    rows = _read_parts(spark, root, "accounts", read_index(spark, root))
+    return None if rows is None else features_from_state(rows).select(*FE.FEATURE_COLUMNS)
+
+
+# Corrections ---------------------------------------------------------------------
+
+def store_transfers(txns: DataFrame, path: str) -> None:
+    """Write raw transfers as a table split by day, whose days ``replace_day`` can exchange."""
+    txns.repartition("txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(path)
+
+
+def _contents(rows: DataFrame) -> tuple:
+    """Equal for equal rows in any order, repeats included."""
+    sums = [F.sum(F.xxhash64(F.lit(i), *sorted(rows.columns)).cast("decimal(38,0)")) for i in (1, 2)]
+    return tuple(rows.agg(F.count(F.lit(1)), *sums).first())
+
+
+def replace_day(spark: SparkSession, transfers: str, root: str, day: int, rows: DataFrame) -> bool:
+    """Put ``rows`` in the place of all stored transfers of ``day`` and correct the feature table.
+
+    Only accounts with a transfer in either version of the day are computed
+    anew, from their stored transfers. Returns False, and changes nothing, if the day
+    holds these rows already. The features change first: after a stop in between
+    the stored day still differs, and the same call does both again.
+    """
+    stored = IO.select_transactions(spark.read.parquet(transfers))
+    rows = saved(IO.select_transactions(rows))
+    if rows.where(~F.col("txn_date").eqNullSafe(F.lit(day))).limit(1).count():
+        raise ValueError(f"the correction holds transfers of other days than {day}")
+    before = stored.where(F.col("txn_date") == day)
+    if _contents(before) == _contents(rows):
+        return False
+    touched = saved(account_ids(before.unionByName(rows)))
+    right = stored.where(F.col("txn_date") != day).unionByName(rows)
+    legs = FE.legs_for_features(clean_transactions(right)).join(touched, "acct_id", "left_semi")
+    index = read_index(spark, root)
+    _change(spark, root, index, legs, touched, index.batches)
+    rows.drop("txn_date").coalesce(8).write.mode("overwrite").parquet(os.path.join(transfers, f"txn_date={day}"))
+    return True

@@ -20,17 +20,16 @@ def test_patience_ends_the_search_for_the_best_round():
 def test_stopped_merge_is_not_counted_twice(spark, scratch, monkeypatch):
     txns = golden_transactions(spark)
     UP.upsert_features(spark, scratch, txns, "first")
-    real = UP._write_version
+    real = UP._write_index
 
-    def stop_after_state(df, root, version):
-        if not root.endswith("state"):
-            raise KeyboardInterrupt
-        real(df, root, version)
+    def stop(*_):
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(UP, "_write_version", stop_after_state)
+    monkeypatch.setattr(UP, "_write_index", stop)
     with pytest.raises(KeyboardInterrupt):
         UP.upsert_features(spark, scratch, txns, "second")
-    monkeypatch.setattr(UP, "_write_version", real)
+    monkeypatch.setattr(UP, "_write_index", real)
+    assert {r.acct_id: r.txn_count for r in UP.read_features(spark, scratch).collect()}["B"] == 4
     UP.upsert_features(spark, scratch, txns, "second")
     counts = {r.acct_id: r.txn_count for r in UP.read_features(spark, scratch).collect()}
     assert counts["B"] == 8

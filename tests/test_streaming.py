@@ -1,6 +1,7 @@
 import os
 
-
+import pytest
+from pyspark.sql import functions as F
 
 from acctwatch.operators import features as FE
 from acctwatch.operators.transactions import account_legs, clean_transactions
@@ -13,6 +14,16 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def assert_same_features(got, want):
+    assert got.columns == want.columns
+    got = {r["acct_id"]: r.asDict() for r in got.collect()}
+    want = {r["acct_id"]: r.asDict() for r in want.collect()}
+    assert set(got) == set(want)
+    for k, row in want.items():
+        for c, v in row.items():
+            assert got[k][c] == (pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v), (k, c)
+
+
 def test_stream_features_survive_restart_and_late_rows(spark, scratch):
     txns = golden_transactions(spark)
     source = os.path.join(scratch, "incoming")
@@ -26,9 +37,7 @@ def test_stream_features_survive_restart_and_late_rows(spark, scratch):
     txns.where("txn_date < 3").write.mode("append").parquet(os.path.join(source, "p1"))
     ST.stream_account_features(spark, os.path.join(source, "p1"), table, ckpt)
     ST.stream_account_features(spark, os.path.join(source, "p1"), table, ckpt)
-    got = ST.read_latest(spark, table).select(*FE.FEATURE_COLUMNS)
-    want = FE.build_account_features(txns)
-    assert _rows(got.drop("std_amt", "amount_cv")) == _rows(want.drop("std_amt", "amount_cv"))
+    assert_same_features(UP.read_features(spark, table), FE.build_account_features(txns))
 
 
 def test_stream_clean_appends_each_row_once(spark, scratch):
@@ -51,15 +60,7 @@ def test_upsert_matches_full_rebuild_and_refuses_repeats(spark, scratch):
         raise AssertionError("a repeated batch was merged")
     except UP.BatchAlreadyMerged:
         pass
-    got = {r["acct_id"]: r.asDict() for r in UP.read_features(spark, root).collect()}
-    want = {r["acct_id"]: r.asDict() for r in FE.build_account_features(txns).collect()}
-    assert set(got) == set(want)
-    for k, row in want.items():
-        for c, v in row.items():
-            if isinstance(v, float):
-                assert abs(got[k][c] - v) < 1e-9, (k, c)
-            else:
-                assert got[k][c] == v, (k, c)
+    assert_same_features(UP.read_features(spark, root), FE.build_account_features(txns))
 
 
 def test_transfers_after_an_alert_are_reported_once_also_when_late(spark, scratch):
@@ -74,3 +75,82 @@ def test_transfers_after_an_alert_are_reported_once_also_when_late(spark, scratc
     want = legs.where("acct_id = 'A' and txn_date > 1").selectExpr(
         "acct_id", "counterparty", "role", "amount", "txn_date", "1", "txn_date - 1")
     assert _rows(spark.read.parquet(sink)) == _rows(want) != []
+
+
+def test_merges_match_a_full_build_with_very_many_channels(spark, scratch):
+    txns = golden_transactions(spark)
+    many = spark.range(100_000).select(
+        F.lit("A").alias("from_acct"), F.lit("D").alias("to_acct"), F.lit("01").alias("from_acct_type"),
+        F.lit("01").alias("to_acct_type"), (F.col("id") % 91).cast("string").alias("txn_amt"),
+        (F.col("id") % 5 + 1).cast("int").alias("txn_date"), F.lit("10:00:00").alias("txn_time"),
+        F.lit("TWD").alias("currency_type"), F.concat(F.lit("junk"), F.col("id") % 70_000).alias("channel_type"))
+    whole = txns.unionByName(many)
+    for day in range(1, 6):
+        UP.upsert_features(spark, scratch, whole.where(F.col("txn_date") == day), f"day {day}", parts=4)
+    assert_same_features(UP.read_features(spark, scratch), FE.build_account_features(whole))
+
+
+def test_small_batch_rewrites_only_its_parts_and_old_versions_go(spark, scratch):
+    txns = golden_transactions(spark)
+    UP.upsert_features(spark, scratch, txns, "all", parts=16)
+    before = UP.read_index(spark, scratch).slots
+    for i in range(4):
+        UP.upsert_features(spark, scratch, txns.where("to_acct = 'D'").select("*").withColumn("from_acct", F.lit(None)), f"d{i}")
+    after = UP.read_index(spark, scratch).slots
+    assert len(before) > 1 and before == after
+    folders = [d for d, _, files in os.walk(os.path.join(scratch, "accounts")) if any(f.endswith("parquet") for f in files)]
+    assert len(folders) == len(before) + 1
+
+
+def corrected(spark, scratch, txns, day, rows):
+    transfers, table = os.path.join(scratch, "transfers"), os.path.join(scratch, "features")
+    UP.store_transfers(txns, transfers)
+    UP.upsert_features(spark, table, txns, "first", parts=4)
+    return transfers, table, UP.replace_day(spark, transfers, table, day, rows)
+
+
+def test_corrected_day_equals_a_full_build(spark, scratch):
+    txns = golden_transactions(spark)
+    wrong = txns.withColumn("to_acct", F.when(F.col("txn_date") == 2, F.concat(F.lit("X"), "to_acct")).otherwise(
+        F.col("to_acct"))).withColumn("txn_amt", F.when(F.col("txn_date") == 2, "999999").otherwise(F.col("txn_amt")))
+    day = txns.where("txn_date = 2").unionByName(txns.where("txn_date = 2 and to_acct = 'A'"))
+    transfers, table, changed = corrected(spark, scratch, wrong, 2, day)
+    right = txns.where("txn_date != 2").unionByName(day)
+    assert changed
+    assert_same_features(UP.read_features(spark, table), FE.build_account_features(right))
+    version = UP.read_index(spark, table).version
+    assert not UP.replace_day(spark, transfers, table, 2, day.repartition(3))
+    assert UP.read_index(spark, table).version == version
+    assert UP.replace_day(spark, transfers, table, 2, day.limit(0))
+    assert_same_features(UP.read_features(spark, table), FE.build_account_features(txns.where("txn_date != 2")))
+
+
+def test_correction_stopped_before_the_stored_day_changes(spark, scratch, monkeypatch):
+    txns = golden_transactions(spark)
+    real = UP._change
+
+    def stop_after(*args):
+        real(*args)
+        raise KeyboardInterrupt
+
+    day = txns.where("txn_date = 2").withColumn("txn_amt", F.lit("7"))
+    transfers, table, _ = corrected(spark, scratch, txns, 9, txns.limit(0))
+    monkeypatch.setattr(UP, "_change", stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        UP.replace_day(spark, transfers, table, 2, day)
+    monkeypatch.setattr(UP, "_change", real)
+    assert UP.replace_day(spark, transfers, table, 2, day)
+    assert_same_features(UP.read_features(spark, table),
+                         FE.build_account_features(txns.where("txn_date != 2").unionByName(day)))
+
+
+def test_labels_and_scores_survive_a_restart(spark, scratch):
+    source, labels, ckpt = (os.path.join(scratch, n) for n in ("alerts", "labels", "ckpt"))
+    accounts = spark.createDataFrame([("A",), ("B",), ("C",)], "acct_id string")
+    assert _rows(ST.read_labels(spark, labels, accounts)) == [("A", 0), ("B", 0), ("C", 0)]
+    for keys in (["A ", "A"], ["C", None, "A"]):
+        spark.createDataFrame([(k, 5) for k in keys], "acct string, event_date int").write.mode("append").parquet(source)
+        for _ in range(2):
+            ST.stream_label_accounts(spark, source, labels, ckpt)
+    assert _rows(ST.read_labels(spark, labels, accounts)) == [("A", 1), ("B", 0), ("C", 1)]
+    assert spark.read.parquet(labels).count() == 2
