@@ -142,3 +142,14 @@ def safe_share(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(
         F.try_divide(numerator.cast("double"), denominator.cast("double")), F.lit(0.0)
     )
+
+
+def row_hashes(names: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; together they tell different rows apart, nulls and their places included."""
+    parts = [x for c in names for x in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """A zone-free timestamp as whole seconds since the start of 1970."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -6,10 +6,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acctwatch.functions.columns import strip_key
+from acctwatch.functions.columns import epoch_seconds, strip_key
 from acctwatch.session import checkpoint_root, work_path
 
 # Share of the score that alerted accounts get afresh; the rest flows along links.
@@ -18,6 +18,8 @@ RESTART = 0.15
 TOLERANCE = 1e-4
 # An account with more links than this has them dealt to several tasks.
 LINKS_PER_PART = 100_000
+# Money counts as passed on within so many seconds.
+DAY = 86_400
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -100,3 +102,88 @@ def _settled_scores(links: DataFrame, accounts: DataFrame, seeds: int) -> DataFr
         if check["moving"] == 0:
             return state.select("acct_id", F.col("alert_flag").cast("int").alias("alert_flag"),
                                 (F.col("score") / check["sum"]).alias("risk_score"))
+
+
+def trace_money(clean: DataFrame, alert_keys: DataFrame) -> DataFrame:
+    """Every account that money of alerted accounts may have reached, passed on within a day each time.
+
+    ``clean`` are cleaned transfers, ``alert_keys`` distinct keys (acct). A transfer
+    by an alerted account is on the trail at step 1; one by another account is if
+    that account received a trail transfer earlier, by a day at most, one step
+    after the lowest such. Columns: acct_id, alert_flag, steps (the lowest
+    received), first_received, n_transfers, received_amt.
+
+    What an account sends in a second shares one step, so hubs count by second,
+    not by transfer. Each pass finds the seconds one step further on. Accounts are
+    split by day there, and what they received is also put into the next day, as
+    no look back is longer.
+    """
+    keys = alert_keys.select(F.col("acct").alias("acct_id"), F.lit(1).alias("alerted")).distinct()
+    sent = saved(clean.where("txn_ts is not null and from_acct != to_acct")
+                 .groupBy(F.col("from_acct").alias("acct_id"), F.col("to_acct").alias("to"), "txn_ts",
+                          epoch_seconds(F.col("txn_ts")).alias("at"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("txn_amt").alias("amount"))
+                 .join(keys, "acct_id", "left"))
+    new = saved(sent.where("alerted = 1").drop("alerted").withColumn("step", F.lit(1)))
+    left = sent.where("alerted is null").drop("alerted")
+    trail, step = new, 1
+    while not new.isEmpty():
+        step += 1
+        received = new.select(F.col("to").alias("acct_id"), "at").distinct()
+        received = received.select("acct_id", "at", F.explode(F.array(F.floor(F.col("at") / DAY), F.floor(F.col("at") / DAY) + 1))
+                                   .alias("day"), F.col("at").alias("got"))
+        waiting = left.join(received.select("acct_id").distinct(), "acct_id", "left_semi").select(
+            "acct_id", "at", F.floor(F.col("at") / DAY).alias("day")).distinct()
+        # Within a second, sending comes first: money does not leave in the second it came.
+        order = Window.partitionBy("acct_id", "day").orderBy("at", F.col("got").isNotNull())
+        before = F.max("got").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        reached = (waiting.withColumn("got", F.lit(None).cast("long")).unionByName(received).withColumn("before", before)
+                   .where(F.col("got").isNull() & (F.col("at") - F.col("before") <= DAY)).select("acct_id", "at"))
+        marked = saved(left.join(reached.withColumn("hit", F.lit(True)), ["acct_id", "at"], "left"))
+        new = marked.where("hit").drop("hit").withColumn("step", F.lit(step))
+        left = marked.where("hit is null").drop("hit")
+        trail = trail.unionByName(new)
+    found = trail.groupBy(F.col("to").alias("acct_id")).agg(
+        F.min("step").alias("steps"), F.min("txn_ts").alias("first_received"),
+        F.sum("n").alias("n_transfers"), F.sum("amount").alias("received_amt"))
+    return found.join(keys, "acct_id", "left").select(
+        "acct_id", F.coalesce("alerted", F.lit(0)).alias("alert_flag"), "steps", "first_received", "n_transfers",
+        "received_amt")
+
+
+def pass_through_bursts(legs: DataFrame) -> DataFrame:
+    """Per account, the most money that came in within a day and left within the next.
+
+    ``legs`` has one row per transfer and account. For each second t with a
+    receipt, received_amt covers the day up to t and sent_amt the day after it;
+    the burst is the earliest t at which the smaller of both is largest. Accounts
+    that passed on nothing have no row.
+
+    Each sum changes when a transfer enters or leaves its day, so both are
+    running totals of such changes. They start anew every calendar day with what
+    is then within reach, which splits hubs by day.
+    """
+    own = legs.where("txn_ts is not null and (counterparty is null or counterparty != acct_id)").select(
+        "acct_id", epoch_seconds(F.col("txn_ts")).alias("at"), "amount", (F.col("role") == "to").alias("received"))
+    day, amount, zero = F.floor(F.col("at") / DAY), F.col("amount"), F.lit(0.0)
+
+    def change(day, at, received, sent, receipt=False):
+        return F.struct(day.alias("day"), at.alias("at"), received.alias("received"), sent.alias("sent"),
+                        F.lit(receipt).alias("receipt"))
+
+    came = F.array(change(day, F.col("at"), amount, zero, True),
+                   change(day + 1, (day + 1) * DAY, amount, zero), change(day + 1, F.col("at") + DAY, -amount, zero))
+    went = F.array(change(day - 1, F.col("at") - DAY, zero, amount),
+                   change(day, day * DAY, zero, amount), change(day, F.col("at"), zero, -amount))
+    changes = own.select("acct_id", F.inline(F.when(F.col("received"), came).otherwise(went))).groupBy(
+        "acct_id", "day", "at").agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"),
+                                    F.max("receipt").alias("receipt"))
+    so_far = Window.partitionBy("acct_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select("acct_id", "at", "receipt", *[F.round(F.sum(c).over(so_far), 2).alias(c)
+                                                          for c in ("received", "sent")]).where("receipt")
+    burst = F.struct(F.least("received", "sent").alias("passed"), (-F.col("at")).alias("back"), "received", "sent")
+    best = totals.groupBy("acct_id").agg(F.max(burst).alias("b")).where("b.passed > 0")
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return best.select("acct_id", F.timestamp_add("SECOND", -F.col("b.back"), start).alias("burst_ts"),
+                       F.col("b.received").alias("received_amt"), F.col("b.sent").alias("sent_amt"),
+                       F.col("b.passed").alias("passed_amt"))

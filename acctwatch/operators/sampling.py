@@ -50,6 +50,27 @@ def hash_positions(df: DataFrame, key: str, seed: int, salt: str,
         "_h", "_b", "_off")
 
 
+def first_in_hash_order(df: DataFrame, key: str, seed: int, salt: str, n: int) -> Column:
+    """A condition that holds for exactly the first ``n`` rows of ``df`` in (hash, key) order.
+
+    These are the rows with ``hash_positions`` up to ``n``, but only the one
+    bucket that holds the n-th row is sorted: counts of the others tell that
+    they lie before or after it. Keys must be unique.
+    """
+    if n <= 0:
+        return F.lit(False)
+    h = seeded_hash(F.col(key), seed, salt)
+    bucket = F.substring(h, 1, _BUCKET_HEX)
+    counts = df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.orderBy("b"))
+    edge = counts.withColumn("total", total).where(F.col("total") >= n).orderBy("b").first()
+    if edge is None:
+        return F.lit(True)
+    last = (df.where(bucket == edge["b"]).select(h.alias("h"), F.col(key).alias("k")).orderBy("h", "k")
+            .limit(n - edge["total"] + edge["n"]).agg(F.max(F.struct("h", "k")).alias("m")).first()["m"])
+    return (h < last["h"]) | ((h == last["h"]) & (F.col(key) <= last["k"]))
+
+
 def resolve_alert_keys(alerts: DataFrame) -> DataFrame:
     """Distinct cleaned alert keys with the number of alert rows carrying each.
 
@@ -94,7 +115,7 @@ def undersample(labeled: DataFrame, label: str = "alert_flag", key: str = "acct_
     """All positive rows plus exactly min(P, N) negatives, without replacement.
 
     Negatives are the first ones in seeded hash order. Fails when there are
-    no positives. Only the two class counts reach the driver.
+    no positives.
     """
     counts = _counts_by_class(labeled, label)
     n_pos = counts.get(1, 0)
@@ -102,9 +123,7 @@ def undersample(labeled: DataFrame, label: str = "alert_flag", key: str = "acct_
         raise ValueError("no account is alerted: nothing matches the alert list")
     pos = labeled.where(F.col(label) == 1)
     neg = labeled.where(F.col(label) == 0)
-    chosen = hash_positions(neg, key, seed, "undersample", out="_pos").where(
-        F.col("_pos") <= n_pos).drop("_pos")
-    return pos.unionByName(chosen)
+    return pos.unionByName(neg.where(first_in_hash_order(neg, key, seed, "undersample", n_pos)))
 
 
 def shuffle_positions(df: DataFrame, key: str = "acct_id", seed: int = DEFAULT_SEED,
@@ -143,18 +162,15 @@ def stratified_split(labeled: DataFrame, label: str = "alert_flag", key: str = "
 
     Rows are held out in seeded hash order within each class up to the class
     quota; when some class has fewer than two rows the hold-out is the first
-    v rows over all classes. Only the class counts reach the driver.
+    v rows over all classes.
     """
     counts = _counts_by_class(labeled, label)
     quotas = holdout_quotas(counts, test_size)
     if quotas is None:
-        v = holdout_size(sum(counts.values()), test_size)
-        ranked = hash_positions(labeled, key, seed, "holdout", out="_pos")
-        flag = F.col("_pos") <= F.lit(v)
+        flag = first_in_hash_order(labeled, key, seed, "holdout", holdout_size(sum(counts.values()), test_size))
     else:
-        ranked = hash_positions(labeled, key, seed, "holdout", group=label, out="_pos")
-        quota = F.lit(0)
-        for c, q in quotas.items():
-            quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota)
-        flag = F.col("_pos") <= quota
-    return ranked.withColumn("is_validation", flag).drop("_pos")
+        flag = F.lit(False)
+        for c, quota in quotas.items():
+            of_class = F.col(label) == c
+            flag = F.when(of_class, first_in_hash_order(labeled.where(of_class), key, seed, "holdout", quota)).otherwise(flag)
+    return labeled.withColumn("is_validation", flag)

@@ -124,10 +124,9 @@ def transaction_quality_report(txns: DataFrame) -> DataFrame:
     """Counts of the dirty values that cleaning repairs, one row per check.
 
     All counting checks come from one aggregate over the log; repeated rows
-    need a grouping on all raw columns, which Spark partially aggregates
-    before its shuffle. Nulls compare equal when finding repeats.
+    are found by 128 bits of hash per row, so no raw column is shuffled. Nulls
+    compare equal when finding repeats.
     """
-    raw_cols = list(txns.columns)
     ts = C.txn_timestamp(F.col("txn_date"), F.col("txn_time"))
     hour = C.txn_hour(ts, F.col("txn_time"))
     from_c = C.strip_key(F.col("from_acct"))
@@ -154,7 +153,7 @@ def transaction_quality_report(txns: DataFrame) -> DataFrame:
     )
     # Rows beyond the first copy of each distinct raw row.
     repeats = (
-        txns.groupBy(*raw_cols).count()
+        txns.select(*[h.alias(f"h{i}") for i, h in enumerate(C.row_hashes(txns.columns))]).groupBy("h0", "h1").count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("repeated_row"))
     )
     checks = [c for c in QUALITY_CHECKS if c != "repeated_row"]

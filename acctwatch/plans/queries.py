@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from acctwatch.functions.columns import epoch_seconds
 from acctwatch.operators import explain as EX
 from acctwatch.operators import features as FE
 from acctwatch.operators import metrics as M
@@ -247,11 +248,19 @@ def alert_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.risk_by_association(N.account_links(_txn(spark, data_dir)), S.resolve_alert_keys(_alerts(spark, data_dir)))
 
 
+def trace_alerted_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that money of alerted accounts may have reached, from hand to hand."""
+    return N.trace_money(_clean(spark, data_dir), S.resolve_alert_keys(_alerts(spark, data_dir)))
+
+
+def pass_through_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most money that each account received within a day and sent on within the next."""
+    return N.pass_through_bursts(_account_legs(_clean(spark, data_dir)))
+
+
 def activity_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's first and last transfer time as Unix seconds, free of the session's time zone."""
-    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = [F.timestamp_diff("SECOND", start, F.col(c).cast("timestamp_ntz")).alias(c)
-               for c in ("first_txn", "last_txn")]
+    seconds = [epoch_seconds(F.col(c).cast("timestamp_ntz")).alias(c) for c in ("first_txn", "last_txn")]
     return _features(spark, data_dir).select("acct_id", *seconds)
 
 

@@ -213,7 +213,7 @@ def store_transfers(txns: DataFrame, path: str) -> None:
 
 def _contents(rows: DataFrame) -> tuple:
     """Equal for equal rows in any order, repeats included."""
-    sums = [F.sum(F.xxhash64(F.lit(i), *sorted(rows.columns)).cast("decimal(38,0)")) for i in (1, 2)]
+    sums = [F.sum(h.cast("decimal(38,0)")) for h in C.row_hashes(sorted(rows.columns))]
     return tuple(rows.agg(F.count(F.lit(1)), *sums).first())
 
 

@@ -84,3 +84,12 @@ def test_label_accounts_case_sensitive(spark):
     out = {r["acct_id"]: r["alert_flag"] for r in S.label_accounts(feats, keys).collect()}
     assert out == {"A": 0, "B": 1}
     assert {r["acct"] for r in S.unmatched_alerts(keys, feats).collect()} == {"a", "Z"}
+
+
+def test_first_rows_in_hash_order_equal_ranked_ones(spark, monkeypatch):
+    monkeypatch.setattr(S, "_BUCKET_HEX", 1)
+    df = spark.range(200).select(F.concat(F.lit("k"), F.col("id")).alias("acct_id"))
+    ranked = S.hash_positions(df, "acct_id", 7, "x")
+    for n in (0, 1, 99, 200, 300):
+        got = df.where(S.first_in_hash_order(df, "acct_id", 7, "x", n))
+        assert sorted(got.collect()) == sorted(ranked.where(F.col("pos") <= n).select("acct_id").collect())
