@@ -29,8 +29,8 @@ from acctwatch.operators.transactions import account_ids, clean_transactions
 from acctwatch.session import checkpoint_root
 from acctwatch.sources import tables as IO
 
-# Parts of a new table; an existing one keeps its number.
-PARTS = 64
+# Parts of a new table; an existing one keeps its number. Large tables need more, so that a part stays small.
+PARTS = 16
 _COUNTS = ["n", "night_n", "self_n", "chan_unk_n", "to_unk_n"]
 
 
@@ -157,7 +157,7 @@ def _change(spark: SparkSession, root: str, index: Index, legs: DataFrame, repla
             batches: set[str]) -> None:
     """Merge the states of ``legs`` into the table, after the accounts ``replaced`` (acct_id) have left it."""
     new = saved(account_state(legs))
-    pairs = saved(legs.select("acct_id", "channel").distinct())
+    pairs = legs.select("acct_id", "channel").distinct()
     accounts = new.select("acct_id") if replaced is None else new.select("acct_id").union(replaced)
     parts = {r.part for r in accounts.select(index.part().alias("part")).distinct().collect()}
     old, old_pairs = (_read_parts(spark, root, name, index, parts) for name in ("accounts", "channels"))
