@@ -165,8 +165,8 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[s
         if best + patience <= block or block >= max_rounds:
             rounds_run = min(best + patience, block)
             break
-        # Each larger block starts anew, so it at least doubles, which keeps refits few.
-        block = min(max_rounds, max(2 * block, best + patience))
+        # Each larger block starts anew, so it grows fast, and most while the loss still falls at its end.
+        block = min(max_rounds, 4 * block if best > 0.9 * block else max(2 * block, best + patience))
     train_curve = round_losses(model, train)[:rounds_run]
     train.unpersist()
     valid.unpersist()
