@@ -77,8 +77,8 @@ def _posting_masks(max_bits: int) -> list[int]:
     return masks
 
 
-def _spread_links(codes: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that join each group of close fingerprints of one posting list.
+def _spread_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links, by place, that join each group of close fingerprints of one posting list.
 
     Breadth-first search that compares every found member with the members not
     yet reached, so a dense group costs one link per member and not all pairs.
@@ -90,7 +90,7 @@ def _spread_links(codes: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tup
         while frontier and len(rest):
             near = np.bitwise_count(codes[rest] ^ codes[frontier.pop()]) <= max_bits
             found = rest[near]
-            links.extend((int(ids[root]), int(ids[i])) for i in found)
+            links.extend((root, i) for i in found)
             frontier.extend(found)
             rest = rest[~near]
     return links
@@ -122,18 +122,19 @@ def _links_of_runs(rows: pd.DataFrame, starts: np.ndarray, max_bits: int) -> pd.
     for lag in range(1, SHORT_LIST):
         at = np.flatnonzero(short & (place >= lag))
         at = at[np.bitwise_count(codes[at] ^ codes[at - lag]) <= max_bits]
-        a.append(ids[at - lag])
-        b.append(ids[at])
+        a.append(at - lag)
+        b.append(at)
     for i in np.flatnonzero(sizes > SHORT_LIST):
-        run = slice(starts[i], starts[i + 1])
-        links = np.array(_spread_links(codes[run], ids[run], max_bits), np.int64).reshape(-1, 2)
-        a.append(links[:, 0])
-        b.append(links[:, 1])
-    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+        links = np.array(_spread_links(codes[starts[i]:starts[i + 1]], max_bits), np.int64).reshape(-1, 2)
+        a.append(links[:, 0] + starts[i])
+        b.append(links[:, 1] + starts[i])
+    a, b = np.concatenate(a), np.concatenate(b)
+    return pd.DataFrame({"a": ids[a], "a_code": rows.code.values[a], "b": ids[b],
+                         "b_code": rows.code.values[b]}).drop_duplicates()
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect ids whose fingerprints differ in at most ``max_bits`` bits.
+    """Links (a, a_code, b, b_code) between fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` has distinct ``code`` values with one ``id`` each. Every
     fingerprint is posted once per set of byte positions that a close partner
@@ -147,7 +148,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 .select("slot", F.col("code").bitwiseAND(F.col("mask")).alias("key"), "code", "id"))
     listed = postings.repartition("slot", "key").sortWithinPartitions("slot", "key", "code")
     return listed.mapInPandas(lambda batches: _list_links(batches, max_bits),
-                              "a long, b long").distinct()
+                              "a long, a_code long, b long, b_code long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
@@ -159,7 +160,8 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     null, empty or white space have the fingerprint 0 and link like any other.
     Copies share a fingerprint and are compared once. Rows without a doc_id join
     the group of their fingerprint, or have a null component if they are alone.
-    Repeated rows come back repeated. Columns named in ``carry`` follow the
+    Repeated rows come back repeated, and different texts with one doc_id are
+    grouped by their own fingerprints. Columns named in ``carry`` follow the
     three; others are ignored.
     """
     @F.pandas_udf("long")
@@ -169,8 +171,11 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     coded = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                               code_of(F.col("text").cast("binary")).alias("code"), *carry))
     prints = saved(coded.groupBy("code").agg(F.min("doc_id").alias("id")))
-    roots = connected_components(fingerprint_links(prints, max_bits))
-    groups = (prints.join(roots, F.col("id") == F.col("node"), "left")
+    # A node is a fingerprint; its smallest doc_id comes first, so that the root of a group has the smallest of all.
+    links = fingerprint_links(prints, max_bits).select(*[
+        F.struct(F.col(x).alias("id"), F.col(f"{x}_code").alias("code")).alias(x) for x in "ab"])
+    roots = connected_components(links).select(F.col("node.code").alias("node"), F.col("root.id").alias("root"))
+    groups = (prints.join(roots, F.col("code") == F.col("node"), "left")
               .select("code", F.coalesce("root", "id").alias("component_id")))
     return (coded.join(groups, "code")
             .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),

@@ -24,23 +24,26 @@ BLOCKS = {"address", "article", "blockquote", "body", "br", "caption", "dd", "de
           "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead",
           "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements, besides paragraphs, whose text in an article is the author's own, even where other pages say the same.
+PROSE = {"h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "th", "dd", "dt", "figcaption",
+         "caption"}
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class _PageParser(HTMLParser):
-    """Splits a page into lines, each with a flag that tells whether an article holds it."""
+    """Splits a page into lines (text, whether an article holds it, whether it is prose there)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, bool]] = []
         self.text: list[str] = []
         self.skipped, self.depth, self.articles = "", 0, 0
-        self.article_seen = False
+        self.article_seen, self.prose, self.paragraph = False, 0, False
 
     def _end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.articles > 0))
+            self.lines.append((line, self.articles > 0, self.articles > 0 and (self.prose > 0 or self.paragraph)))
         self.text = []
 
     def _is_furniture(self, tag: str, attrs: list) -> bool:
@@ -62,12 +65,17 @@ class _PageParser(HTMLParser):
             self.skipped = ""
         if tag in BLOCKS or tag in SKIPPED:
             self._end_line()
+            if tag != "br":
+                self.paragraph = tag == "p"
         if tag not in VOID and self._is_furniture(tag, attrs):
             self._end_line()
             self.skipped, self.depth = tag, 1
         elif tag in ("article", "main"):
             self.articles += 1
             self.article_seen = True
+            self.prose = 0
+        elif tag in PROSE:
+            self.prose += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
@@ -77,8 +85,11 @@ class _PageParser(HTMLParser):
             return
         if tag in BLOCKS:
             self._end_line()
+            self.paragraph = False
         if tag in ("article", "main") and self.articles:
             self.articles -= 1
+        elif tag in PROSE and self.prose:
+            self.prose -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
@@ -91,23 +102,26 @@ class _PageParser(HTMLParser):
 
 @dataclass
 class Page:
-    """A page's lines in order; ``article`` tells whether markup names the main text."""
+    """A page's lines in order, each with whether markup vouches for it as the article's own text."""
 
     page_id: object
     url: str | None
     host: str
     path: str
     lines: list[str] = field(default_factory=list)
-    article: bool = False
+    own: list[bool] = field(default_factory=list)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """Text lines of a page without its furniture, and whether an article element holds them."""
+def page_lines(html: str | None) -> tuple[list[str], list[bool]]:
+    """Text lines of a page without its furniture, and which of them are prose of an article element.
+
+    Where a page has an article, lines outside it do not count.
+    """
     parser = _PageParser()
     parser.feed(html or "")
     parser.close()
-    inside = [line for line, in_article in parser.lines if in_article]
-    return (inside, True) if inside else ([line for line, _ in parser.lines], False)
+    lines = [x for x in parser.lines if x[1]] or parser.lines
+    return [line for line, *_ in lines], [own for *_, own in lines]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -162,29 +176,29 @@ def _closeness(a: Page, b: Page | None) -> int:
 def main_text(page: Page, before: Page | None, after: Page | None) -> str:
     """The page's lines without those it shares with the nearer of its neighbours by URL.
 
-    Marked-up articles are the text by their own word, so repeated sentences in
-    them stay. Pages that share all their lines are copies, which tell nothing
-    about a common frame.
+    Prose of an article stays though another page repeats it. Pages that share
+    all their lines tell nothing about a common frame.
     """
     lines = page.lines
     near = max((before, after), key=lambda other: _closeness(page, other))
-    if not page.article and _closeness(page, near) >= 0:
+    if _closeness(page, near) >= 0:
         frame = shared_lines(lines, near.lines)
         if len(frame) < len(lines):
-            lines = [line for i, line in enumerate(lines) if i not in frame]
+            lines = [line for i, line in enumerate(lines) if page.own[i] or i not in frame]
     return " ".join(lines)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compares each page with the last one before it that has other lines, and with the next one."""
     before = page = None
     for batch in batches:
         rows = []
         for r in batch.itertuples(index=False):
-            lines, article = page_lines(r.html)
-            after = Page(r.page_id, r.url, r.host, r.path, lines, article)
+            after = Page(r.page_id, r.url, r.host, r.path, *page_lines(r.html))
+            copy = page is not None and page.lines == after.lines and page.host == after.host
             if page is not None:
-                rows.append((page.page_id, page.url, main_text(page, before, after)))
-            before, page = page, after
+                rows.append((page.page_id, page.url, main_text(page, before, None if copy else after)))
+            before, page = before if copy else page, after
         yield pd.DataFrame(rows, columns=["page_id", "url", "text"])
     if page is not None:
         yield pd.DataFrame([(page.page_id, page.url, main_text(page, before, None))],
@@ -196,10 +210,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Pages are sorted by host and path over all tasks, so a host with very many
     pages is shared among them, and each page is compared with its neighbours in
-    that order. At the border between two tasks the neighbour on the other side
-    serves. Menus, headers, footers, adverts, forms, scripts and comments go by
-    their markup; pages without an article element also lose the lines that
-    they share with the neighbour. Null and empty pages have an empty text;
+    that order; at the border between two tasks the one on the other side is not
+    seen. Menus, headers, footers, adverts, forms, scripts and comments go by
+    their markup; then each page loses the lines that it shares with the
+    neighbour, but for the prose of its article. Null and empty pages have an empty text;
     pages without a URL are compared with none. Other columns are ignored.
     """
     address = F.coalesce(F.col("url"), F.lit(""))

@@ -15,6 +15,8 @@ KINDS = (*BASE_KINDS, "iban")
 # Score of a confirmed match, and what a fitting word nearby adds.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8}
 CONTEXT_BONUS = 0.2
+# What an account number loses whose country is not in the list below.
+UNKNOWN_COUNTRY = 0.4
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = {
     "email": ("mail", "contact"),
@@ -123,7 +125,9 @@ def find_spans(text: str | None) -> list[Span]:
     for kind, start, end in _candidates(text):
         near = (text[max(start - CONTEXT_CHARS, 0):start] + " " + text[end:end + CONTEXT_CHARS]).lower()
         named = any(re.search(rf"\b{word}", near) for word in CONTEXT_WORDS[kind])
-        spans.append(Span(start, end, kind, min(SCORES[kind] + CONTEXT_BONUS * named, 1.0)))
+        # Check digits alone fit one in 97 such words, and any end may be tried where no country tells the length.
+        unsure = UNKNOWN_COUNTRY * (kind == "iban" and text[start:start + 2] not in IBAN_LENGTHS)
+        spans.append(Span(start, end, kind, min(SCORES[kind] - unsure + CONTEXT_BONUS * named, 1.0)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
@@ -143,8 +147,8 @@ def detect_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) of every row of ``docs`` (doc_id, text).
 
     ``spans`` is an array of (start, end, kind, score), empty for texts that are
-    null, empty or clean. Every base find that passes its check is reported; the
-    score only ranks it. Repeated rows come back repeated.
+    null, empty or clean. Every base find that passes its check is reported, with
+    a higher score where words nearby name its kind. Repeated rows come back repeated.
     """
     @F.pandas_udf("array<struct<start: long, end: long, kind: string, score: double>>")
     def spans_of(texts: pd.Series) -> pd.Series:

@@ -98,7 +98,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
     return found.select("doc_id", *[count(k) for k in BASE_KINDS],
                         F.sha2(_joined(base).cast("binary"), 256).alias("base_sha256"),
-                        _joined(F.col("spans")).alias("spans"))
+                        _joined(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

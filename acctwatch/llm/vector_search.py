@@ -137,9 +137,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> DataFram
     bin that holds the k-th score, until that score is known; one more pass
     gathers what reaches it. No list of scores is kept or sorted, candidates are
     never shuffled, and each block of queries is bounded. With fewer than ``k``
-    candidates all are returned. Shorter vectors count as padded with zeros.
+    candidates all are returned. Shorter vectors count as padded with zeros. A
+    vec_id that is there more than once asks one query, with its smallest vector;
+    as candidates all its rows count. Scores from 2**61 on
+    count as one less than that, and tie.
     """
-    candidates, queries = saved(candidates), saved(queries)
+    candidates, queries = saved(candidates), saved(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     both = candidates.unionByName(queries)
     size, bound = both.agg(F.max(F.size("vector")), F.max(squares)).first()

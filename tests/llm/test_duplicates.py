@@ -91,6 +91,21 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {r.component_id for r in rows if r.doc_id in (4, 5, 6)} == {4}
 
 
+def test_near_copies_of_different_texts_with_one_id(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(3000)) for w in "ab")
+
+    def near(text):
+        """The text with just enough more words for another fingerprint within three bits."""
+        longer = (f"{text} " + " ".join(f"more{i}" for i in range(n)) for n in range(5, 200, 5))
+        return next(t for t in longer if 1 <= (plain_simhash(t) ^ plain_simhash(text)).bit_count() <= 3)
+
+    texts = {a: 5, near(a): 1, b: 5, near(b): 3}
+    codes = [plain_simhash(t) for t in texts]
+    rows = near_duplicate_groups(documents(spark, list(texts), list(texts.values()))).collect()
+    want = {(5, codes[0], 1), (1, codes[1], 1)} | {(5, codes[2], 3), (3, codes[3], 3)}
+    assert {(r.doc_id, int(r.fingerprint, 16), r.component_id) for r in rows} == want
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicate_groups(documents(spark, ["x"]).limit(0)).count() == 0
 

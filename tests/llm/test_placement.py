@@ -96,6 +96,14 @@ def test_top_k_equals_brute_force(spark, scale):
         assert best == sorted(scores, key=lambda s: (-s[0], s[1]))[:20]
 
 
+def test_top_k_of_a_vector_that_is_there_twice(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(40)]
+    data = usable_vectors(spark.createDataFrame(rows + [rows[0]], "vec_id long, embedding array<double>"))
+    found = top_k(data.where("vec_id = 0"), data, 10).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [
+        (n, i) for n, i in enumerate(range(1, 11), 1)]
+
+
 def test_top_k_of_few_or_no_rows(spark):
     data = usable_vectors(spark.createDataFrame([(i, [1.0, i + 0.5]) for i in range(3)],
                                                 "vec_id long, embedding array<float>"))

@@ -114,6 +114,14 @@ def test_check_digits_and_context_words():
     assert masked(text, find_spans(text)) == "mail [EMAIL] or [CARD]"
 
 
+def test_scores_follow_nearby_words_and_known_countries():
+    def score(text):
+        return round(find_spans(text)[0].score, 6)
+
+    assert score("Call +44 20 7946 0958 today") == 0.8 and score("Code +44 20 7946 0958 today") == 0.6
+    assert score("IBAN DZ58 0002 1000 0111 3000 0005 70") == 0.6 and score("x DZ58 0002 1000 0111 3000 0005 70") == 0.4
+
+
 @pytest.mark.parametrize("number", [
     # Public example numbers, not real accounts.
     "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
@@ -168,14 +176,24 @@ def test_quality_without_labels_and_of_odd_texts(spark):
 def test_license_notices_are_found_whole_and_nearly_whole(spark):
     filler = " ".join(f"word{i}" for i in range(3000))
     texts = [f"{filler}\n{notice}\n{filler}" for _, notice in NOTICES]
-    almost = NOTICES[-2][1].replace("obtaining a copy", "obtaining one copy") + " " + NOTICES[1][1]
+    grant = next(n for _, n in NOTICES if "obtaining a copy" in n)
+    almost = grant.replace("documentation files", "documents") + " and more"
     rows = license_notices(documents(spark, [*texts, "a license, version of nothing", filler, *ODD_TEXTS, almost]))
     found = {(r.doc_id, r.license) for r in rows.collect()}
-    assert {(i, name) for i, (name, _) in enumerate(NOTICES)} <= found
-    assert {i for i, _ in found} <= set(range(len(NOTICES))) | {len(NOTICES) + 2 + len(ODD_TEXTS)}
+    assert found == {(i, name) for i, (name, _) in enumerate(NOTICES)} | {(len(NOTICES) + 2 + len(ODD_TEXTS), "MIT")}
     assert license_notices(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_very_long_text_and_versions_of_a_licence(spark):
+    long = "word " * 100_000 + "Licensed under the MIT License. " + "more " * 100_000
+    gpl2 = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation; either version 2 of the License, or later.")
+    texts = [long, gpl2, gpl2 + " " + gpl2.replace("version 2", "version 3"), "(c) Someone. All rights reserved.",
+             "This library is licensed under the GNU Lesser General Public License, version 2.1.", "All rights"]
+    found = {(r.doc_id, r.license) for r in license_notices(documents(spark, texts)).collect()}
+    assert found == {(0, "MIT"), (1, "GPL-2.0"), (2, "GPL-2.0"), (2, "GPL-3.0"), (3, "All rights reserved"), (4, "LGPL-2.1")}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><a>Home</a></nav><div class="ad">Buy<article><h1>Big &amp; new</h1><p>First <b>bo</b>ld
  line.<br>Next<p>Last&nbsp;one</p></article><section class="comments"><article>Nice!</article></section>
@@ -183,8 +201,19 @@ PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</s
 
 
 def test_article_without_page_furniture():
-    assert page_lines(PAGE) == (["Big & new", "First bold line.", "Next", "Last one"], True)
-    assert page_lines(None) == ([], False)
+    assert page_lines(PAGE) == (["Big & new", "First bold line.", "Next", "Last one"], [True] * 4)
+    assert page_lines(None) == ([], [])
+
+
+def test_shared_prompts_inside_articles_go_and_prose_stays(spark):
+    def page(body):
+        return (f"<article><div>Share this story</div><p>{body}<div>Read it in the app</div><p>A common saying.</p>"
+                "<ul><li>Same point</li></ul></article>")
+
+    rows = [(i, f"http://h.org/a/{i}", page(f"Story {min(i, 3)}")) for i in range(6)]
+    texts = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")
+                                                      .coalesce(1)).collect()}
+    assert texts == {i: f"Story {min(i, 3)} A common saying. Same point" for i in range(6)}
 
 
 def test_longest_common_subsequence():
