@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctwatch.functions.columns import epoch_seconds, strip_key
-from acctwatch.session import checkpoint_root, work_path
+from acctwatch.session import work_path
 
 # Share of the score that alerted accounts get afresh; the rest flows along links.
 RESTART = 0.15
@@ -24,8 +24,27 @@ DAY = 86_400
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, which ends its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = work_path(df.sparkSession, f"acctwatch-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def bucket_space(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database for tables that ``deal_out`` writes; dropped with them at the end."""
+    name = f"acctwatch_{uuid.uuid4().hex}"
+    spark.sql(f"create database {name} location '{work_path(spark, name)}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"drop database {name} cascade")
+
+
+def deal_out(df: DataFrame, table: str, *keys: str) -> DataFrame:
+    """Add ``df`` to a table dealt out by ``keys``, which joins and sums by them read without moving it."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).mode("append").saveAsTable(table)
+    return df.sparkSession.table(table)
 
 
 @contextmanager
@@ -113,42 +132,53 @@ def trace_money(clean: DataFrame, alert_keys: DataFrame) -> DataFrame:
     after the lowest such. Columns: acct_id, alert_flag, steps (the lowest
     received), first_received, n_transfers, received_amt.
 
-    What an account sends in a second shares one step, so hubs count by second,
-    not by transfer. Each pass finds the seconds one step further on. Accounts are
-    split by day there, and what they received is also put into the next day, as
-    no look back is longer.
+    Whether a transfer is on the trail follows from two times: the first trail
+    receipt of its sender on the same day, and the last one on the day before. So
+    the receipts of each step are kept as one row per account and day. Transfers
+    are dealt out by sender and day once and stay there; a step moves and writes
+    only what it newly found.
     """
+    spark = clean.sparkSession
     keys = alert_keys.select(F.col("acct").alias("acct_id"), F.lit(1).alias("alerted")).distinct()
-    sent = saved(clean.where("txn_ts is not null and from_acct != to_acct")
-                 .groupBy(F.col("from_acct").alias("acct_id"), F.col("to_acct").alias("to"), "txn_ts",
-                          epoch_seconds(F.col("txn_ts")).alias("at"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("txn_amt").alias("amount"))
-                 .join(keys, "acct_id", "left"))
-    new = saved(sent.where("alerted = 1").drop("alerted").withColumn("step", F.lit(1)))
-    left = sent.where("alerted is null").drop("alerted")
-    trail, step = new, 1
-    while not new.isEmpty():
-        step += 1
-        received = new.select(F.col("to").alias("acct_id"), "at").distinct()
-        received = received.select("acct_id", "at", F.explode(F.array(F.floor(F.col("at") / DAY), F.floor(F.col("at") / DAY) + 1))
-                                   .alias("day"), F.col("at").alias("got"))
-        waiting = left.join(received.select("acct_id").distinct(), "acct_id", "left_semi").select(
-            "acct_id", "at", F.floor(F.col("at") / DAY).alias("day")).distinct()
-        # Within a second, sending comes first: money does not leave in the second it came.
-        order = Window.partitionBy("acct_id", "day").orderBy("at", F.col("got").isNotNull())
-        before = F.max("got").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        reached = (waiting.withColumn("got", F.lit(None).cast("long")).unionByName(received).withColumn("before", before)
-                   .where(F.col("got").isNull() & (F.col("at") - F.col("before") <= DAY)).select("acct_id", "at"))
-        marked = saved(left.join(reached.withColumn("hit", F.lit(True)), ["acct_id", "at"], "left"))
-        new = marked.where("hit").drop("hit").withColumn("step", F.lit(step))
-        left = marked.where("hit is null").drop("hit")
-        trail = trail.unionByName(new)
-    found = trail.groupBy(F.col("to").alias("acct_id")).agg(
-        F.min("step").alias("steps"), F.min("txn_ts").alias("first_received"),
-        F.sum("n").alias("n_transfers"), F.sum("amount").alias("received_amt"))
+    at = epoch_seconds(F.col("txn_ts"))
+    sent = (clean.where("txn_ts is not null and from_acct != to_acct")
+            .select(F.col("from_acct").alias("acct_id"), F.floor(at / DAY).alias("day"), at.alias("at"),
+                    F.col("to_acct").alias("to"), F.col("txn_amt").alias("amount"))
+            .join(keys, "acct_id", "left"))
+    with bucket_space(spark) as space:
+        transfers, step = deal_out(sent, f"{space}.transfers", "acct_id", "day"), 1
+        receipts = deal_out(_receipts(transfers.where("alerted = 1"), step), f"{space}.receipts", "acct_id", "day")
+        while not receipts.where(F.col("step") == step).isEmpty():
+            is_new = F.col("step") == step
+            reach = receipts.groupBy("acct_id", "day").agg(
+                *[f(F.when(new, F.col(c))).alias(f"{c}_{when}") for f, c in ((F.min, "first"), (F.max, "last_before"))
+                  for when, new in (("now", is_new), ("then", ~is_new))]).where("first_now is not null or last_before_now is not null")
+
+            def reached(when):
+                return F.coalesce(F.col("at") > F.col(f"first_{when}"), F.lit(False)) | F.coalesce(
+                    F.col("at") - F.col(f"last_before_{when}") <= DAY, F.lit(False))
+
+            found = transfers.where("alerted is null").join(reach, ["acct_id", "day"]).where(reached("now") & ~reached("then"))
+            step += 1
+            receipts = deal_out(_receipts(found, step), f"{space}.receipts", "acct_id", "day")
+        found = saved(receipts.where("n > 0").groupBy("acct_id").agg(
+            F.min("step").alias("steps"), F.min("first").alias("first"), F.sum("n").alias("n_transfers"),
+            F.sum("amount").alias("received_amt")))
     return found.join(keys, "acct_id", "left").select(
-        "acct_id", F.coalesce("alerted", F.lit(0)).alias("alert_flag"), "steps", "first_received", "n_transfers",
-        "received_amt")
+        "acct_id", F.coalesce("alerted", F.lit(0)).alias("alert_flag"), "steps",
+        F.timestamp_add("SECOND", F.col("first"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("first_received"),
+        "n_transfers", "received_amt")
+
+
+def _receipts(sent: DataFrame, step: int) -> DataFrame:
+    """What each account received on a day, and once more for the next day, which the last receipt reaches into."""
+    daily = sent.groupBy(F.col("to").alias("acct_id"), "day").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    none = F.lit(None).cast("long")
+    own = F.struct("day", "first", none.alias("last_before"), "n", "amount")
+    following = F.struct((F.col("day") + 1).alias("day"), none.alias("first"), F.col("last").alias("last_before"),
+                         F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("amount"))
+    return daily.select("acct_id", F.inline(F.array(own, following)), F.lit(step).alias("step"))
 
 
 def pass_through_bursts(legs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Network analyses against exact solutions on small graphs."""
 
+import os
 import random
 from datetime import datetime
 
@@ -102,3 +103,21 @@ def test_bursts_equal_brute_force(spark):
             want[k] = (best[1], best[2], best[3], -best[0])
     got = {r.acct_id: (seconds(r.burst_ts), r.received_amt, r.sent_amt, r.passed_amt) for r in N.pass_through_bursts(legs).collect()}
     assert got == want and len(want) > 20
+
+
+def kept_bytes(spark):
+    """Size of all files under the shared checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir")
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+
+
+def test_steps_of_the_trail_leave_other_transfers_alone(spark):
+    hops = [(f"h{i}", f"h{i + 1}", i * 60, 1.0) for i in range(6)]
+    others = [(f"sender {i:040}", f"receiver {i:040}", i, 1.0) for i in range(5000)]
+    df = spark.createDataFrame(hops + others, "from_acct string, to_acct string, at long, txn_amt double")
+    start = F.lit("2020-01-02 00:00:00").cast("timestamp_ntz")
+    before = kept_bytes(spark)
+    found = N.trace_money(df.withColumn("txn_ts", F.timestamp_add("SECOND", F.col("at"), start)),
+                          spark.createDataFrame([("h0",)], "acct string"))
+    assert {r.acct_id: r.steps for r in found.collect()} == {f"h{i}": i for i in range(1, 7)}
+    assert kept_bytes(spark) - before < 500_000
