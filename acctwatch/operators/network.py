@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctwatch.functions.columns import epoch_seconds, strip_key
-from acctwatch.session import work_path
+from acctwatch.session import discard, work_path
 
 # Share of the score that alerted accounts get afresh; the rest flows along links.
 RESTART = 0.15
@@ -47,20 +47,6 @@ def deal_out(df: DataFrame, table: str, *keys: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-@contextmanager
-def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """``df`` as a table dealt out by ``keys``, which joins on them read without moving it; dropped at the end."""
-    spark = df.sparkSession
-    name = f"acctwatch_{uuid.uuid4().hex}"
-    spark.sql(f"create database {name} location '{work_path(spark, name)}'")
-    try:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).saveAsTable(f"{name}.rows")
-        yield spark.table(f"{name}.rows")
-    finally:
-        spark.sql(f"drop database {name} cascade")
-
-
 def account_links(txns: DataFrame) -> DataFrame:
     """(acct_id, other, n): transfers between two different accounts in either direction, from both ends."""
     ends = txns.select(strip_key(F.col("from_acct")).alias("a"), strip_key(F.col("to_acct")).alias("b")).where("a != b")
@@ -81,46 +67,55 @@ def risk_by_association(links: DataFrame, alert_keys: DataFrame, links_per_part:
     combined with the two states before them by the weights of the Chebyshev
     iteration, which needs about a quarter of the steps. Links stay where they
     are; those of a hub lie in several parts, each of which gets the hub's score.
+    Every step moves sums for all links, so accounts have numbers there, which
+    are much shorter than their keys.
     """
     links = saved(links)
     totals = links.groupBy("acct_id").agg(F.sum("n").alias("total"), F.ceil(
         F.count(F.lit(1)) / links_per_part).cast("int").alias("parts"))
     flags = alert_keys.select(F.col("acct").alias("acct_id"), F.lit(1).alias("alert_flag")).distinct()
-    accounts = saved(totals.join(flags, "acct_id", "left").fillna(0, ["alert_flag"]))
+    accounts = saved(totals.join(flags, "acct_id", "left").fillna(0, ["alert_flag"])
+                     .withColumn("id", F.monotonically_increasing_id()))
     seeds = accounts.where("alert_flag = 1").count()
     if seeds == 0:
         raise ValueError("no alerted account has a transfer with another account")
 
-    part = F.pmod(F.xxhash64("other"), F.col("parts")).cast("int").alias("part")
-    # Fewer accounts than one in links_per_part of all links can have more than one part.
-    hubs = F.broadcast(accounts.where("parts > 1").select("acct_id", "parts"))
-    dealt = links.join(hubs, "acct_id", "left").fillna(1, ["parts"]).select("acct_id", part, "other", "n")
-    with bucketed(dealt, "acct_id", "part") as table:
-        return _settled_scores(table, accounts, seeds)
+    part = F.pmod(F.xxhash64("to"), F.col("parts")).cast("int").alias("part")
+    receivers = accounts.select(F.col("acct_id").alias("other"), F.col("id").alias("to"))
+    dealt = (links.join(accounts.select("acct_id", "id", "parts"), "acct_id").join(receivers, "other")
+             .select("id", part, "to", "n"))
+    with bucket_space(links.sparkSession) as space:
+        scores = _settled_scores(deal_out(dealt, f"{space}.links", "id", "part"), accounts.drop("acct_id"), seeds)
+    return accounts.join(scores, "id").select("acct_id", F.col("alert_flag").cast("int").alias("alert_flag"), "risk_score")
 
 
 def _settled_scores(links: DataFrame, accounts: DataFrame, seeds: int) -> DataFrame:
-    """Steps until no score moves. Each state is written, as the next step reads it twice."""
+    """(id, risk_score) after steps until no score moves. Each state is written, as the next step reads it twice."""
+    spark = links.sparkSession
     fresh = F.col("alert_flag") * (RESTART / seeds)
-    state = accounts.select("*", F.lit(0.0).alias("older"), F.lit(0.0).alias("old"), fresh.alias("score"))
+    state, folder = accounts.select("*", F.lit(0.0).alias("old"), fresh.alias("score")), None
     spread = 1 - RESTART
     weight = 1 / (1 - spread ** 2 / 2)
     while True:
         sent = state.where("score != 0").select(
-            "acct_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            "id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
             (spread * F.col("score") / F.col("total")).alias("each"))
-        received = (links.join(sent, ["acct_id", "part"]).groupBy(F.col("other").alias("acct_id"))
+        received = (links.join(sent, ["id", "part"]).groupBy(F.col("to").alias("id"))
                     .agg(F.sum(F.col("each") * F.col("n")).alias("got")))
-        step = fresh + F.coalesce("got", F.lit(0.0)) - F.col("old")
-        state = saved(state.join(received, "acct_id", "left").select(
-            "acct_id", "total", "parts", "alert_flag", F.col("old").alias("older"), F.col("score").alias("old"),
-            (F.col("old") + weight * step).alias("score")))
+        score = F.col("old") + weight * (fresh + F.coalesce("got", F.lit(0.0)) - F.col("old"))
+        moved = F.greatest(F.abs(F.col("new") - F.col("score")), F.abs(F.col("score") - F.col("old")))
+        before, folder = folder, work_path(spark, f"acctwatch-scores-{uuid.uuid4().hex}")
+        (state.join(received, "id", "left").withColumn("new", score).select(
+            "id", "total", "parts", "alert_flag", F.col("score").alias("old"), F.col("new").alias("score"),
+            (moved > TOLERANCE * F.col("new")).alias("moving")).write.parquet(folder))
+        if before:
+            discard(spark, before)
+        state = spark.read.parquet(folder)
         weight = 1 / (1 - spread ** 2 * weight / 4)
-        moved = F.greatest(F.abs(F.col("score") - F.col("old")), F.abs(F.col("old") - F.col("older")))
-        check = state.agg(F.count_if(moved > TOLERANCE * F.col("score")).alias("moving"), F.sum("score").alias("sum")).first()
+        check = state.agg(F.count_if("moving").alias("moving"), F.sum("score").alias("sum")).first()
         if check["moving"] == 0:
-            return state.select("acct_id", F.col("alert_flag").cast("int").alias("alert_flag"),
-                                (F.col("score") / check["sum"]).alias("risk_score"))
+            return state.select("id", (F.col("score") / check["sum"]).alias("risk_score"))
+        state = state.drop("moving")
 
 
 def trace_money(clean: DataFrame, alert_keys: DataFrame) -> DataFrame:

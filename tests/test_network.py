@@ -121,3 +121,11 @@ def test_steps_of_the_trail_leave_other_transfers_alone(spark):
                           spark.createDataFrame([("h0",)], "acct string"))
     assert {r.acct_id: r.steps for r in found.collect()} == {f"h{i}": i for i in range(1, 7)}
     assert kept_bytes(spark) - before < 500_000
+
+
+def test_steps_of_the_scores_leave_one_state(spark):
+    tree = spark.createDataFrame([(f"account {i:040}", f"account {i // 15:040}") for i in range(1, 3000)], TXN)
+    before = kept_bytes(spark)
+    scores = N.risk_by_association(N.account_links(tree), spark.createDataFrame([(f"account {7:040}",)], "acct string"))
+    assert scores.count() == 3000
+    assert kept_bytes(spark) - before < 1_500_000
