@@ -186,28 +186,32 @@ def pass_through_bursts(legs: DataFrame) -> DataFrame:
 
     Each sum changes when a transfer enters or leaves its day, so both are
     running totals of such changes. They start anew every calendar day with what
-    is then within reach, which splits hubs by day.
+    is then within reach, which splits hubs by day. A transfer is sent once to
+    each of the two days that it counts in, and turned into changes only there.
     """
     own = legs.where("txn_ts is not null and (counterparty is null or counterparty != acct_id)").select(
         "acct_id", epoch_seconds(F.col("txn_ts")).alias("at"), "amount", (F.col("role") == "to").alias("received"))
-    day, amount, zero = F.floor(F.col("at") / DAY), F.col("amount"), F.lit(0.0)
-
-    def change(day, at, received, sent, receipt=False):
-        return F.struct(day.alias("day"), at.alias("at"), received.alias("received"), sent.alias("sent"),
-                        F.lit(receipt).alias("receipt"))
-
-    came = F.array(change(day, F.col("at"), amount, zero, True),
-                   change(day + 1, (day + 1) * DAY, amount, zero), change(day + 1, F.col("at") + DAY, -amount, zero))
-    went = F.array(change(day - 1, F.col("at") - DAY, zero, amount),
-                   change(day, day * DAY, zero, amount), change(day, F.col("at"), zero, -amount))
-    changes = own.select("acct_id", F.inline(F.when(F.col("received"), came).otherwise(went))).groupBy(
+    at, amount, zero, start = F.col("at"), F.col("amount"), F.lit(0.0), F.col("day") * DAY
+    that_day = F.floor(at / DAY)
+    days = F.when(F.col("received"), F.array(that_day, that_day + 1)).otherwise(F.array(that_day - 1, that_day))
+    dealt = own.select("acct_id", F.explode(days).alias("day"), "at", "amount", "received").repartition("acct_id", "day")
+
+    def change(at, received, sent, receipt=False):
+        return F.struct(at.alias("at"), received.alias("received"), sent.alias("sent"), F.lit(receipt).alias("receipt"))
+
+    same_day = that_day == F.col("day")
+    came = F.when(same_day, F.array(change(at, amount, zero, True))).otherwise(
+        F.array(change(start, amount, zero), change(at + DAY, -amount, zero)))
+    went = F.when(same_day, F.array(change(start, zero, amount), change(at, zero, -amount))).otherwise(
+        F.array(change(at - DAY, zero, amount)))
+    changes = dealt.select("acct_id", "day", F.inline(F.when(F.col("received"), came).otherwise(went))).groupBy(
         "acct_id", "day", "at").agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"),
                                     F.max("receipt").alias("receipt"))
     so_far = Window.partitionBy("acct_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     totals = changes.select("acct_id", "at", "receipt", *[F.round(F.sum(c).over(so_far), 2).alias(c)
                                                           for c in ("received", "sent")]).where("receipt")
     burst = F.struct(F.least("received", "sent").alias("passed"), (-F.col("at")).alias("back"), "received", "sent")
-    best = totals.groupBy("acct_id").agg(F.max(burst).alias("b")).where("b.passed > 0")
+    best = totals.where("received > 0 and sent > 0").groupBy("acct_id").agg(F.max(burst).alias("b"))
     start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return best.select("acct_id", F.timestamp_add("SECOND", -F.col("b.back"), start).alias("burst_ts"),
                        F.col("b.received").alias("received_amt"), F.col("b.sent").alias("sent_amt"),

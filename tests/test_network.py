@@ -129,3 +129,11 @@ def test_steps_of_the_scores_leave_one_state(spark):
     scores = N.risk_by_association(N.account_links(tree), spark.createDataFrame([(f"account {7:040}",)], "acct string"))
     assert scores.count() == 3000
     assert kept_bytes(spark) - before < 1_500_000
+
+
+def test_bursts_move_transfers_once(spark):
+    _, df = timed_transfers(spark)
+    legs = account_legs(df.withColumns({c: F.lit(0) for c in ("txn_hour", "is_night", "channel_type", "to_acct_type")}))
+    plan = N.pass_through_bursts(legs)._jdf.queryExecution().executedPlan().toString()
+    # One exchange deals out the transfers, the other brings together the best of each task.
+    assert plan.count("Exchange hashpartitioning") == 2
