@@ -128,7 +128,7 @@ def test_steps_of_the_scores_leave_one_state(spark):
     before = kept_bytes(spark)
     scores = N.risk_by_association(N.account_links(tree), spark.createDataFrame([(f"account {7:040}",)], "acct string"))
     assert scores.count() == 3000
-    assert kept_bytes(spark) - before < 1_500_000
+    assert kept_bytes(spark) - before < 300_000
 
 
 def test_bursts_move_transfers_once(spark):
