@@ -3,10 +3,10 @@
 The features alone cannot absorb new transfers (a standard deviation or a
 distinct count does not add up), so the table holds what they follow from: per
 account the leg count, amount sum, mean and sum of squared deviations, extremes,
-times and the counts behind each ratio, and in a table of its own each (account,
+times and the counts behind each ratio, and in rows of their own each (account,
 channel) pair once. A hub with very many channel texts is so many small rows.
 
-Both tables are split by a hash of the account into parts with two slots each. A
+The table is split by a hash of the account into parts with two slots each. A
 batch rewrites only the parts that hold its accounts, into the slots not in use,
 and then writes a new index of the slots in use and the batches merged. Until
 that index is there, readers and reruns see the old state, so a stop at any
@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,8 +29,9 @@ from acctwatch.operators.transactions import account_ids, clean_transactions
 from acctwatch.session import checkpoint_root
 from acctwatch.sources import tables as IO
 
-# Parts of a new table; an existing one keeps its number. Large tables need more, so that a part stays small.
+# Fewest parts of a new table, and the accounts for which it gets one more; an existing table keeps its number.
 PARTS = 16
+ACCOUNTS_PER_PART = 200_000
 _COUNTS = ["n", "night_n", "self_n", "chan_unk_n", "to_unk_n"]
 
 
@@ -104,7 +105,7 @@ class Index:
     """Which slot of each part is in use, and which batches the table holds."""
 
     version: int = 0
-    parts: int = PARTS
+    parts: int | None = None
     slots: dict[int, int] = field(default_factory=dict)
     batches: set[str] = field(default_factory=set)
 
@@ -135,57 +136,94 @@ def _write_index(spark: SparkSession, root: str, index: Index) -> None:
         os.path.join(root, "index", str(index.version % 2)))
 
 
-def _read_parts(spark: SparkSession, root: str, name: str, index: Index, parts: set[int] | None = None) -> DataFrame | None:
-    """The rows in use of a table, of all its parts or of those given; None if there are none."""
+def _read_parts(spark: SparkSession, root: str, index: Index, parts: set[int] | None = None) -> tuple[DataFrame, DataFrame] | None:
+    """The states and the (account, channel) pairs in use, of all parts or of those given; None if there are none."""
     in_use = [[p for p, s in index.slots.items() if s == slot and (parts is None or p in parts)] for slot in (0, 1)]
     if not any(in_use):
         return None
-    rows = spark.read.parquet(os.path.join(root, name))
-    return rows.where(" or ".join(f"(slot = {slot} and part in ({', '.join(map(str, listed))}))"
-                                  for slot, listed in enumerate(in_use) if listed)).drop("part", "slot")
+    rows = spark.read.parquet(os.path.join(root, "accounts")).where(" or ".join(
+        f"(slot = {slot} and part in ({', '.join(map(str, listed))}))" for slot, listed in enumerate(in_use) if listed))
+    return rows.where("n is not null").drop("channel", "part", "slot"), rows.where("n is null").select("acct_id", "channel")
 
 
-def _write_parts(rows: DataFrame, root: str, name: str, index: Index, parts: set[int]) -> None:
-    """Write ``parts`` of a table into the slots not in use, replacing what these held."""
+def _write_parts(states: DataFrame, pairs: DataFrame, root: str, index: Index, parts: set[int]) -> None:
+    """Write ``parts`` of the table into the slots not in use, replacing what these held.
+
+    States and pairs move to their part together, and channels are counted there.
+    """
     free = F.create_map(*[F.lit(x) for p in sorted(parts) for x in (p, 1 - index.slots.get(p, 1))])
-    (rows.withColumn("part", index.part()).withColumn("slot", free[F.col("part")]).repartition("part")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot")
-     .parquet(os.path.join(root, name)))
+    rows = states.unionByName(pairs, allowMissingColumns=True).withColumn("part", index.part()).repartition("part")
+    channels = F.count("channel").over(Window.partitionBy("part", "acct_id"))
+    (rows.withColumn("channel_nunique", channels).withColumn("slot", free[F.col("part")])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("part", "slot").parquet(os.path.join(root, "accounts")))
 
 
 def _change(spark: SparkSession, root: str, index: Index, legs: DataFrame, replaced: DataFrame | None,
             batches: set[str]) -> None:
-    """Merge the states of ``legs`` into the table, after the accounts ``replaced`` (acct_id) have left it."""
-    new = saved(account_state(legs))
-    pairs = legs.select("acct_id", "channel").distinct()
+    """Merge the states of ``legs`` into the table, after the accounts ``replaced`` (acct_id) have left it.
+
+    With ``replaced``, ``legs`` holds all legs of these accounts; others in it are ignored.
+    """
+    new, pairs = account_state(legs), legs.select("acct_id", "channel").distinct()
+    if replaced is not None:
+        # Legs shrink to states before they are shuffled, those of hubs most of all.
+        new, pairs = (t.join(replaced, "acct_id", "left_semi") for t in (new, pairs))
+    new = saved(new)
+    index.parts = index.parts or max(PARTS, new.count() // ACCOUNTS_PER_PART)
     accounts = new.select("acct_id") if replaced is None else new.select("acct_id").union(replaced)
-    parts = {r.part for r in accounts.select(index.part().alias("part")).distinct().collect()}
-    old, old_pairs = (_read_parts(spark, root, name, index, parts) for name in ("accounts", "channels"))
-    if old is not None:
-        old = old.drop("channel_nunique")
-        if replaced is not None:
-            old, old_pairs = (t.join(replaced, "acct_id", "left_anti") for t in (old, old_pairs))
-        new, pairs = merge_states(old.unionByName(new)), old_pairs.unionByName(pairs).distinct()
-    # An empty part leaves no file to take the place of its old version, so it is no longer in use.
-    pairs = saved(pairs)
-    channels = pairs.groupBy("acct_id").agg(F.count(F.lit(1)).alias("channel_nunique"))
-    _write_parts(pairs, root, "channels", index, parts)
-    _write_parts(new.join(channels, "acct_id"), root, "accounts", index, parts)
-    filled = {r.part for r in pairs.select(index.part().alias("part")).distinct().collect()}
+    parts = filled = {r.part for r in accounts.select(index.part().alias("part")).distinct().collect()}
+    old = _read_parts(spark, root, index, parts)
+    if old and replaced is None:
+        new = merge_states(old[0].drop("channel_nunique").unionByName(new))
+        pairs = old[1].unionByName(pairs).distinct()
+    elif old:
+        new = _without(old[0].drop("channel_nunique"), replaced).unionByName(new)
+        pairs = _without(old[1], replaced).unionByName(pairs)
+    _write_parts(new, pairs, root, index, parts)
+    if replaced is not None:
+        # An empty part leaves no file to take the place of its old version, so it is no longer in use.
+        filled = {r.part for r in new.select(index.part().alias("part")).distinct().collect()}
     slots = {p: s for p, s in index.slots.items() if p not in parts}
     slots |= {p: 1 - index.slots.get(p, 1) for p in filled}
     _write_index(spark, root, Index(index.version + 1, index.parts, slots, batches))
 
 
+# Bits of the filter that tells most rows of other accounts apart before any are shuffled; at most 1/64 as many rows.
+FILTER_BITS = 2 ** 26
+
+
+def _marked(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``rows`` with may_match: true for all of ``accounts`` (acct_id), and for few others.
+
+    One bit per hashed key, 64 to a row: however many accounts there are, the
+    filter stays small enough to be sent to every task.
+    """
+    def place(df: DataFrame) -> DataFrame:
+        bit = F.pmod(F.xxhash64("acct_id"), F.lit(FILTER_BITS))
+        return df.withColumns({"word": F.floor(bit / 64).cast("int"), "bit": (bit % 64).cast("int")})
+
+    words = place(accounts).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    hit = F.coalesce(F.expr("getbit(bits, bit) = 1"), F.lit(False))
+    return place(rows).join(F.broadcast(words), "word", "left").withColumn("may_match", hit).drop("word", "bit", "bits")
+
+
+def _without(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of all other accounts."""
+    marked = _marked(rows, accounts)
+    unsure = marked.where("may_match").join(accounts, "acct_id", "left_anti")
+    return marked.where("not may_match").unionByName(unsure).drop("may_match")
+
+
 class BatchAlreadyMerged(ValueError):
     """Raised when a batch id has been merged into the table before."""
 
 
-def upsert_features(spark: SparkSession, root: str, txns: DataFrame, batch_id: str, parts: int = PARTS,
+def upsert_features(spark: SparkSession, root: str, txns: DataFrame, batch_id: str, parts: int | None = None,
                     forget: str | None = None) -> int:
     """Merge one batch of raw transfers into the feature table at ``root``; returns the new version.
 
-    Creates the table, with ``parts`` parts, when there is none. ``forget`` names
+    Creates the table when there is none, with ``parts`` parts or as many as its accounts need. ``forget`` names
     an earlier batch that can never come again, so that its id need not be kept.
     """
     index = read_index(spark, root)
@@ -200,15 +238,25 @@ def upsert_features(spark: SparkSession, root: str, txns: DataFrame, batch_id: s
 
 def read_features(spark: SparkSession, root: str) -> DataFrame | None:
     """The feature table as of the last finished change; None before the first."""
-    rows = _read_parts(spark, root, "accounts", read_index(spark, root))
-    return None if rows is None else features_from_state(rows).select(*FE.FEATURE_COLUMNS)
+    rows = _read_parts(spark, root, read_index(spark, root))
+    return None if rows is None else features_from_state(rows[0]).select(*FE.FEATURE_COLUMNS)
 
 
 # Corrections ---------------------------------------------------------------------
 
+# Most files that transfers are written to from where they lie.
+MOST_FILES = 10_000
+
+
 def store_transfers(txns: DataFrame, path: str) -> None:
-    """Write raw transfers as a table split by day, whose days ``replace_day`` can exchange."""
-    txns.repartition("txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(path)
+    """Write raw transfers as a table split by day, whose days ``replace_day`` can exchange.
+
+    Each task writes a file per day it holds. Only if these were too many do the
+    rows of a day come together first, which moves the whole log.
+    """
+    if txns.select(F.spark_partition_id(), "txn_date").distinct().count() > MOST_FILES:
+        txns = txns.repartition("txn_date")
+    txns.write.mode("overwrite").option("compression", "zstd").partitionBy("txn_date").parquet(path)
 
 
 def _contents(rows: DataFrame) -> tuple:
@@ -234,8 +282,9 @@ def replace_day(spark: SparkSession, transfers: str, root: str, day: int, rows:
         return False
     touched = saved(account_ids(before.unionByName(rows)))
     right = stored.where(F.col("txn_date") != day).unionByName(rows)
-    legs = FE.legs_for_features(clean_transactions(right)).join(touched, "acct_id", "left_semi")
+    legs = _marked(FE.legs_for_features(clean_transactions(right)), touched).where("may_match")
     index = read_index(spark, root)
     _change(spark, root, index, legs, touched, index.batches)
-    rows.drop("txn_date").coalesce(8).write.mode("overwrite").parquet(os.path.join(transfers, f"txn_date={day}"))
+    rows.drop("txn_date").coalesce(8).write.mode("overwrite").option("compression", "zstd").parquet(
+        os.path.join(transfers, f"txn_date={day}"))
     return True

@@ -125,6 +125,29 @@ def test_corrected_day_equals_a_full_build(spark, scratch):
     assert_same_features(UP.read_features(spark, table), FE.build_account_features(txns.where("txn_date != 2")))
 
 
+@pytest.mark.parametrize("bits", [2, UP.FILTER_BITS])
+def test_correction_drops_other_accounts_before_legs_are_shuffled(spark, scratch, monkeypatch, bits):
+    txns, plans, state = golden_transactions(spark), [], UP.account_state
+
+    def noted(legs):
+        plans.append(legs._jdf.queryExecution().executedPlan().toString())
+        return state(legs)
+
+    monkeypatch.setattr(UP, "account_state", noted)
+    monkeypatch.setattr(UP, "FILTER_BITS", bits)  # With two bits nearly all accounts look alike.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        day = txns.where("txn_date = 5").withColumn("txn_amt", F.lit("7"))
+        _, table, changed = corrected(spark, scratch, txns, 5, day)
+        assert changed
+        assert_same_features(UP.read_features(spark, table),
+                             FE.build_account_features(txns.where("txn_date != 5").unionByName(day)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 2 and "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+
+
 def test_correction_stopped_before_the_stored_day_changes(spark, scratch, monkeypatch):
     txns = golden_transactions(spark)
     real = UP._change
