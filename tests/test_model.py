@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from acctwatch.operators import metrics as M
 from acctwatch.operators import model as ML
 
 # Small trees so a short test can split: at most 4 rounds, patience 2.
@@ -55,3 +56,25 @@ def test_split_importance_counts_every_split(spark, scratch):
 
 def test_best_round_is_earliest_minimum():
     assert ML.best_round([0.5, 0.4, 0.4, 0.45]) == 2
+
+
+def test_well_separated_classes_end_by_patience(spark):
+    df = _data(spark, 300)
+    train, valid = df.where(F.col("b") < 10), df.where(F.col("b") >= 10)
+    res = ML.fit_with_early_stopping(train, valid, ["a", "b"], params={**QUICK, "stepSize": 0.5}, max_rounds=150,
+                                     patience=5)
+    assert res.rounds_run == res.best_round + 5 < 150
+    assert res.valid_loss[res.best_round - 1] < 0.01
+    loss = M.log_loss(ML.score(res.model, valid)).first()["log_loss"]
+    assert loss == pytest.approx(res.valid_loss[res.best_round - 1])
+
+
+def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
+    df = _data(spark).withColumn("alert_flag", ((F.col("a") > 4) != (F.col("b") > 6)).cast("int"))
+    params = {**QUICK, "subsamplingRate": 1.0}
+    whole = ML.score(ML.fit(df, ["a", "b"], rounds=4, params=params), df)
+    monkeypatch.setattr(ML, "ROWS_PER_PARTITION", 25)
+    spread = ML.score(ML.fit(df, ["a", "b"], rounds=4, params=params), df)
+    want = {r.acct_id: r.probability for r in whole.collect()}
+    assert {r.acct_id: r.probability for r in spread.collect()} == pytest.approx(want)
+    assert all((want[r.acct_id] > 0.5) == (r.alert_flag == 1) for r in df.collect())
