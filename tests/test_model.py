@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from acctwatch.operators import boosting
 from acctwatch.operators import metrics as M
 from acctwatch.operators import model as ML
 
@@ -78,3 +79,19 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark, monkeypatch):
     want = {r.acct_id: r.probability for r in whole.collect()}
     assert {r.acct_id: r.probability for r in spread.collect()} == pytest.approx(want)
     assert all((want[r.acct_id] > 0.5) == (r.alert_flag == 1) for r in df.collect())
+
+
+def test_trees_prepared_ahead_save_jobs_and_stay_the_same(spark, monkeypatch):
+    df = _data(spark, 400).withColumn("alert_flag", ((F.col("a") > 4) != (F.col("b") > 6)).cast("int"))
+    monkeypatch.setattr(ML, "ROWS_PER_PARTITION", 150)
+    params = {**QUICK, "maxDepth": 4}
+
+    def fitted(rounds):
+        spark.sparkContext.setJobGroup(group := f"fit-{rounds}-{boosting.AHEAD}", "")
+        model = ML.fit(df, ["a", "b"], rounds=rounds, params=params)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), ML.score(model, df).collect()
+
+    (few, _), (many, ahead) = fitted(4), fitted(16)
+    assert many - few < 2 * 12
+    monkeypatch.setattr(boosting, "AHEAD", 0)
+    assert fitted(16)[1] == ahead
